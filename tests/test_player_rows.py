@@ -1,0 +1,49 @@
+"""The flattened player rows against an independent DuckDB computation."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from fraylog import jobs
+from fraylog.operators.flatten import PLAYER_ENCOUNTER_COLUMNS
+from tests.compare import mismatches
+
+REFERENCE = open(os.path.join(os.path.dirname(jobs.__file__), "operators", "player_rows.sql")).read()
+KEPT = f"SELECT * FROM ({REFERENCE}) WHERE encounter_id IS NOT NULL AND player_name IS NOT NULL"
+
+# one unit in the last place of each rounded column: an exact tie may round either way
+SLACK = {"cleanses_per_minute": 0.01, "damage_prevented": 1.0, "cc_seconds": 0.01,
+         "cleave_pct": 0.1, "power_damage_pct": 0.1, "condi_damage_pct": 0.1, "survival_ratio": 0.01}
+
+
+def test_player_encounters_match_reference(spark, sf_small):
+    sql = f"SELECT {', '.join(PLAYER_ENCOUNTER_COLUMNS)} FROM ({KEPT})"
+    assert mismatches(jobs.player_encounters(spark, sf_small), sql, sf_small, rounding_slack=SLACK) == []
+
+
+@pytest.mark.parametrize("job,columns", [
+    ("buff_lookup", ["stability_uptime", "stability_generation", "resistance_uptime",
+                     "resistance_generation", "aegis_uptime", "aegis_generation", "quickness_uptime",
+                     "quickness_generation", "might_uptime", "might_generation"]),
+    ("target_damage", ["target_damage"]),
+    ("cleanse_metrics", ["conditions_cleansed", "cleanses_per_minute", "damage_prevented"]),
+    ("damage_shares", ["cleave_pct", "power_damage_pct", "condi_damage_pct"]),
+    ("survival_cc_metrics", ["survival_ratio", "cc_seconds"]),
+    ("role_classification", ["primary_role"]),
+    ("build_type_classification", ["build_type"]),
+    ("row_survivability", ["deaths", "survivability_tier"]),
+])
+def test_row_families_match_reference(spark, odd_dir, job, columns):
+    sql = f"SELECT source_file, player_index, {', '.join(columns)} FROM ({KEPT})"
+    got = getattr(jobs, job)(spark, odd_dir)
+    assert mismatches(got, sql, odd_dir, key=["source_file", "player_index"], rounding_slack=SLACK) == []
+
+
+def test_expectation_counts(spark, odd_dir):
+    sql = f"""SELECT 'valid_encounter_id' AS rule, count(*) FILTER (WHERE encounter_id IS NULL) AS violations,
+                     count(*) AS rows_checked FROM ({REFERENCE})
+              UNION ALL
+              SELECT 'valid_player', count(*) FILTER (WHERE player_name IS NULL), count(*) FROM ({REFERENCE})"""
+    assert mismatches(jobs.expectation_violation_counts(spark, odd_dir), sql, odd_dir) == []
