@@ -127,3 +127,41 @@ def source_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_stats_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.player_stats_daily(_rows(spark, tables_dir, []))
+
+
+def player_stats_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Recent-window player summary; ``as_of`` defaults to today."""
+    return gold.player_stats_summary(_rows(spark, tables_dir, []), as_of)
+
+
+def player_lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.player_lifetime_stats(_rows(spark, tables_dir, []))
+
+
+def profession_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.profession_performance(_rows(spark, tables_dir, []))
+
+
+def squad_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.squad_composition(_rows(spark, tables_dir, []))
+
+
+def squad_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.squad_role_counts(_rows(spark, tables_dir, []))
+
+
+def encounter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.encounter_summary(_rows(spark, tables_dir, []))
+
+
+def daily_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.daily_tiers(_rows(spark, tables_dir, []))
+
+
+def encounter_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.encounter_ratings(_rows(spark, tables_dir, []))
+
+
+def recent_window_filter(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Player rows per date inside the recent window ending at ``as_of`` (default today)."""
+    return gold.recent_window_counts(_rows(spark, tables_dir, []), as_of)

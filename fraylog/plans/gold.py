@@ -216,3 +216,23 @@ def squad_composition(rows: DataFrame) -> DataFrame:
 
 def encounter_summary(rows: DataFrame) -> DataFrame:
     return ENCOUNTER_SUMMARY.apply(rows)
+
+
+def daily_tiers(rows: DataFrame) -> DataFrame:
+    """Tiers of each player-day (unused aggregates are pruned by the optimizer)."""
+    return player_stats_daily(rows).select(
+        "encounter_date", "player_name", "profession", "avg_dps", "avg_deaths_per_encounter",
+        "performance_tier", "survivability_tier")
+
+
+def encounter_ratings(rows: DataFrame) -> DataFrame:
+    """Difficulty and coordination per encounter id (one row per id)."""
+    agg = rows.groupBy("encounter_id").agg(
+        mean("dps", 0, "avg_dps"), mean("deaths", 2, "avg_deaths"),
+        mean("stability_uptime", 1), mean("quickness_uptime", 1))
+    return agg.select("*", ENCOUNTER_DIFFICULTY.column(), GROUP_COORDINATION.column())
+
+
+def recent_window_counts(rows: DataFrame, as_of) -> DataFrame:
+    """Kept player rows per date inside the recent window."""
+    return recent_rows(rows, as_of).groupBy("encounter_date").agg(F.count(F.lit(1)).alias("player_rows"))

@@ -1,0 +1,47 @@
+"""Roll-up tables against independent DuckDB computations over the same tables."""
+
+from __future__ import annotations
+
+import functools
+import os
+
+import pytest
+
+from fraylog import jobs
+from tests.compare import mismatches
+
+HERE = os.path.dirname(jobs.__file__)
+AS_OF = "2024-05-30"
+
+
+def _sql(folder: str, name: str) -> str:
+    return open(os.path.join(HERE, folder, name + ".sql")).read()
+
+
+def reference(name: str) -> str:
+    rows = _sql("operators", "player_rows")
+    kept = f"SELECT * FROM ({rows}) WHERE encounter_id IS NOT NULL AND player_name IS NOT NULL"
+    return f"WITH player_encounters AS ({kept}) SELECT * FROM ({_sql('plans', name)})"
+
+
+CASES = {
+    "player_stats_daily": (jobs.player_stats_daily, ["encounter_date", "player_name", "profession"]),
+    "daily_tiers": (jobs.daily_tiers, ["encounter_date", "player_name", "profession"]),
+    "player_stats_summary": (functools.partial(jobs.player_stats_summary, as_of=AS_OF), ["player_name", "profession"]),
+    "player_lifetime_stats": (jobs.player_lifetime_stats, ["player_name", "profession"]),
+    "profession_performance": (jobs.profession_performance, ["encounter_date", "profession"]),
+    "squad_role_counts": (jobs.squad_role_counts, ["encounter_date", "squad_group"]),
+    "squad_composition": (jobs.squad_composition, ["encounter_date", "squad_group"]),
+    "encounter_summary": (jobs.encounter_summary, ["encounter_id", "encounter_date", "encounter_time",
+                                                   "encounter_duration_minutes"]),
+    "encounter_ratings": (jobs.encounter_ratings, ["encounter_id"]),
+    "recent_window_filter": (functools.partial(jobs.recent_window_filter, as_of=AS_OF), ["encounter_date"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_rollup_matches_reference(spark, request, name, folder):
+    tables = request.getfixturevalue(folder)
+    job, key = CASES[name]
+    assert mismatches(job(spark, tables), reference(name), tables, key=key) == []
