@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fraylog.functions import nested, timeparse
 from fraylog.operators import flatten
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
-from fraylog.plans import gold
-from fraylog.sources.tables import read_raw_for_players, read_raw_logs
+from fraylog.plans import gold, players, raw_reports
+from fraylog.sources import parser_runs
+from fraylog.sources.tables import read_raw_for_players, read_raw_logs, read_table
 from fraylog.schema import trimmed
 
 # As-of date used by the recent-window jobs when none is given.
@@ -165,3 +166,132 @@ def encounter_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_window_filter(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Player rows per date inside the recent window ending at ``as_of`` (default today)."""
     return gold.recent_window_counts(_rows(spark, tables_dir, []), as_of)
+
+
+# ---- raw-table reports ----------------------------------------------------------
+
+def _raw(spark, tables_dir, player_fields=None, top=()):
+    return read_raw_logs(spark, tables_dir, trimmed(player_fields, list(top)))
+
+
+def duplicate_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.duplicate_log_report(_raw(spark, tables_dir, None, ["source_file", "file_modified", "eiLogID"]))
+
+
+def raw_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir, ["name", "buffUptimes", "defenses", "dpsAll"],
+               ["eiLogID", "timeStartStd", "durationMS"])
+    return raw_reports.raw_data_quality_report(raw)
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.late_arrival_report(_raw(spark, tables_dir, None, ["file_modified", "timeStartStd", "durationMS"]))
+
+
+def commander_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.commander_activity(
+        _raw(spark, tables_dir, ["name"], ["recordedBy", "eiLogID", "timeStartStd", "success"]))
+
+
+def map_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.map_activity(_raw(spark, tables_dir, ["name"], ["fightName", "durationMS", "success"]))
+
+
+def encounter_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.encounter_duration_histogram(_raw(spark, tables_dir, None, ["durationMS"]))
+
+
+def buff_catalog_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.buff_catalog_stats(_raw(spark, tables_dir, ["name", "buffUptimes"], ["eiLogID"]))
+
+
+def latest_ingested_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.latest_ingested_log(_raw(spark, tables_dir, None, ["source_file", "file_modified", "eiLogID"]))
+
+
+def encounter_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_reports.encounter_roster(
+        _raw(spark, tables_dir, ["name", "profession", "hasCommanderTag"], ["eiLogID"]))
+
+
+# ---- player analytics -----------------------------------------------------------
+
+def _specs(spark, tables_dir):
+    return read_table(spark, tables_dir, "specializations")
+
+
+def name_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.name_collision_report(_rows(spark, tables_dir, []))
+
+
+def daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.daily_active_players(_rows(spark, tables_dir, []))
+
+
+def player_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_retention_weekly(_rows(spark, tables_dir, []))
+
+
+def top_players_per_profession_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.top_players_per_profession_daily(gold.player_stats_daily(_rows(spark, tables_dir, [])))
+
+
+def player_daily_dps_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_daily_dps_change(gold.player_stats_daily(_rows(spark, tables_dir, [])))
+
+
+def boon_coverage_by_squad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.boon_coverage_by_squad(_rows(spark, tables_dir, []))
+
+
+def profession_mix_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.profession_mix_pivot(_rows(spark, tables_dir, []), _specs(spark, tables_dir))
+
+
+def class_base_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.class_base_performance(_rows(spark, tables_dir, []), _specs(spark, tables_dir))
+
+
+def role_profession_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.role_profession_cube(_rows(spark, tables_dir, []))
+
+
+def dps_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.dps_outliers(_rows(spark, tables_dir, []))
+
+
+def support_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.support_impact(_rows(spark, tables_dir, []))
+
+
+def top_boon_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.top_boon_providers(_rows(spark, tables_dir, []))
+
+
+# ---- parser runs and uploads ------------------------------------------------------
+
+def run_report_generated_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parser_runs.run_report_generated_file(read_table(spark, tables_dir, "run_reports"))
+
+
+def newest_output_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parser_runs.newest_output_json(read_table(spark, tables_dir, "output_files"))
+
+
+def _resolved(spark, tables_dir):
+    return parser_runs.resolve_upload_output(read_table(spark, tables_dir, "uploads"),
+                                             read_table(spark, tables_dir, "run_reports"),
+                                             read_table(spark, tables_dir, "output_files"))
+
+
+def resolve_upload_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _resolved(spark, tables_dir)
+
+
+def upload_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parser_runs.upload_outcome_daily(read_table(spark, tables_dir, "uploads"), _resolved(spark, tables_dir))
+
+
+def upload_log_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir, ["name"], ["source_file", "eiLogID"])
+    return parser_runs.upload_log_lineage(_resolved(spark, tables_dir), raw)
