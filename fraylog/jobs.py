@@ -295,3 +295,11 @@ def upload_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_log_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir, ["name"], ["source_file", "eiLogID"])
     return parser_runs.upload_log_lineage(_resolved(spark, tables_dir), raw)
+
+
+def player_dps_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_dps_trend(_rows(spark, tables_dir, []))
+
+
+def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_sessions(_rows(spark, tables_dir, []))

@@ -170,3 +170,39 @@ def top_boon_providers(rows: DataFrame, top: int = 5) -> DataFrame:
 def encounter_pairs_base(rows: DataFrame) -> DataFrame:
     """Distinct (encounter, player) memberships."""
     return rows.select("encounter_id", "player_name").distinct()
+
+
+# ---- order-dependent player views ------------------------------------------------------
+
+# Rows in the DPS moving average: the row itself and the ones before it.
+TREND_WINDOW_ROWS = 5
+# Longest pause (minutes) that still continues a play session.
+SESSION_GAP_MINUTES = 30
+
+
+def player_dps_trend(rows: DataFrame) -> DataFrame:
+    """Per player, mean DPS over each encounter and the four before it (rounded to 1 place)."""
+    from fraylog.operators import sequence
+    timed = (rows.filter(F.col("encounter_time").isNotNull())
+             .select("player_name", "encounter_id", F.unix_micros("encounter_time").alias("t_us"), "dps"))
+    ordered = sequence.sorted_partitions(
+        timed, [F.col("player_name"), F.col("t_us"), F.col("encounter_id"), F.col("dps").asc_nulls_first()])
+    schema = "player_name string, encounter_id string, t_us long, dps long, _mean double"
+    step = sequence.moving_mean_step("player_name", "dps", TREND_WINDOW_ROWS, 1, ["encounter_id", "t_us"])
+    scanned = sequence.scan_with_context(ordered, ["player_name", "encounter_id", "t_us", "dps"],
+                                         TREND_WINDOW_ROWS - 1, schema, step)
+    return scanned.select("player_name", "encounter_id", F.timestamp_micros("t_us").alias("encounter_time"),
+                          "dps", F.col("_mean").alias("dps_moving_avg"))
+
+
+def player_sessions(rows: DataFrame) -> DataFrame:
+    """Play sessions per player: encounters separated by pauses of at most 30 minutes."""
+    from fraylog.operators import sequence
+    timed = (rows.filter(F.col("encounter_time").isNotNull())
+             .select("player_name", F.unix_micros("encounter_time").alias("t_us")))
+    ordered = sequence.sorted_partitions(timed, [F.col("player_name"), F.col("t_us")])
+    segments = sequence.session_segments(ordered, "player_name", "t_us", SESSION_GAP_MINUTES * 60 * 1_000_000)
+    sessions = segments.groupBy("player_name", "start_us").agg(
+        F.max("end_us").alias("end_us"), F.sum("rows").alias("encounters"))
+    return sessions.select("player_name", F.timestamp_micros("start_us").alias("session_start"),
+                           F.timestamp_micros("end_us").alias("session_end"), "encounters")
