@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraylog.functions import nested, timeparse
-from fraylog.operators import flatten
+from fraylog.operators import flatten, graph
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
 from fraylog.plans import gold, players, raw_reports
 from fraylog.sources import parser_runs
@@ -303,3 +303,21 @@ def player_dps_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_sessions(_rows(spark, tables_dir, []))
+
+
+def rolling_player_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.rolling_player_summary_by_day(_rows(spark, tables_dir, []))
+
+
+# ---- co-play graph ------------------------------------------------------------------
+
+def player_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.player_pairs(_rows(spark, tables_dir, []))
+
+
+def player_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.connected_components(graph.player_pairs(_rows(spark, tables_dir, [])))
+
+
+def coplay_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.weighted_pagerank(graph.player_pairs(_rows(spark, tables_dir, [])))

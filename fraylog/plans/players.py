@@ -206,3 +206,58 @@ def player_sessions(rows: DataFrame) -> DataFrame:
         F.max("end_us").alias("end_us"), F.sum("rows").alias("encounters"))
     return sessions.select("player_name", F.timestamp_micros("start_us").alias("session_start"),
                            F.timestamp_micros("end_us").alias("session_end"), "encounters")
+
+
+def rolling_player_summary_by_day(rows: DataFrame, window_days: int = 30) -> DataFrame:
+    """For every date with rows, each player's encounters, mean DPS and damage over the preceding window.
+
+    Sums and counts are pre-aggregated per player-day and fanned out to the
+    (window_days + 1) as-of dates each day belongs to, so the fan-out scales
+    with player-days, not raw rows.  Distinct encounters are exact: an
+    encounter seen on one date only is counted through its day's count; the
+    rare encounter seen on several dates is fanned out by itself and
+    de-duplicated per as-of date.
+    """
+    keys = ["player_name", "profession"]
+    dated = rows.filter(F.col("encounter_date").isNotNull())
+    as_of_dates = dated.select(F.col("encounter_date").alias("as_of")).distinct()
+
+    def fan_out(df: DataFrame, date_col: str) -> DataFrame:
+        spread = df.withColumn("as_of", F.explode(F.sequence(F.col(date_col),
+                                                             F.date_add(F.col(date_col), window_days))))
+        return spread.join(broadcast_if_small(as_of_dates), "as_of", "left_semi")
+
+    daily = dated.groupBy("encounter_date", *keys).agg(
+        F.sum("dps").alias("sum_dps"), F.count("dps").alias("n_dps"),
+        F.sum("damage_dealt").alias("sum_damage"), F.count("damage_dealt").alias("n_damage"))
+    enc_days = dated.filter(F.col("encounter_id").isNotNull()) \
+        .select(*keys, "encounter_id", "encounter_date").distinct()
+    per_enc = enc_days.groupBy(*keys, "encounter_id").agg(
+        F.count(F.lit(1)).alias("n_days"), F.min("encounter_date").alias("only_date"))
+    single = (per_enc.filter(F.col("n_days") == 1)
+              .groupBy(F.col("only_date").alias("encounter_date"), *keys)
+              .agg(F.count(F.lit(1)).alias("n_enc")))
+    # encounters seen on several dates; profession may be NULL, so match keys NULL-safely
+    multi_ids = per_enc.filter(F.col("n_days") > 1).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("encounter_id").alias("_encounter_id"))
+    match = [enc_days[k].eqNullSafe(multi_ids[f"_{k}"]) for k in [*keys, "encounter_id"]]
+    multi = enc_days.join(multi_ids, match, "left_semi")
+    multi_counts = (fan_out(multi, "encounter_date").select("as_of", *keys, "encounter_id").distinct()
+                    .groupBy("as_of", *keys).agg(F.count(F.lit(1)).alias("n_enc")))
+
+    zero = F.lit(0).cast("long")
+    parts = (fan_out(daily, "encounter_date").select(
+                "as_of", *keys, "sum_dps", "n_dps", "sum_damage", "n_damage", zero.alias("n_enc"))
+             .unionByName(fan_out(single, "encounter_date").select(
+                 "as_of", *keys, zero.alias("sum_dps"), zero.alias("n_dps"), zero.alias("sum_damage"),
+                 zero.alias("n_damage"), "n_enc"))
+             .unionByName(multi_counts.select(
+                 "as_of", *keys, zero.alias("sum_dps"), zero.alias("n_dps"), zero.alias("sum_damage"),
+                 zero.alias("n_damage"), "n_enc")))
+    totals = parts.groupBy("as_of", *keys).agg(
+        F.sum("n_enc").alias("total_encounters"), F.sum("sum_dps").alias("s_dps"),
+        F.sum("n_dps").alias("c_dps"), F.sum("sum_damage").alias("s_damage"), F.sum("n_damage").alias("c_damage"))
+    return totals.select(
+        "as_of", *keys, F.col("total_encounters").cast("long").alias("total_encounters"),
+        rounded_ratio(F.col("s_dps"), F.col("c_dps"), 0).alias("avg_dps"),
+        F.when(F.col("c_damage") > 0, F.col("s_damage")).cast("long").alias("total_damage_dealt"))

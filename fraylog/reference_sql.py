@@ -68,7 +68,8 @@ SQL_FILES = {
     "top_players_per_profession_daily": "plans", "boon_coverage_by_squad": "plans",
     "profession_mix_pivot": "plans", "class_base_performance": "plans", "role_profession_cube": "plans",
     "dps_outliers": "plans", "support_impact": "plans", "top_boon_providers": "plans",
-    "player_dps_trend": "plans", "player_sessions": "plans",
+    "player_dps_trend": "plans", "player_sessions": "plans", "rolling_player_summary_by_day": "plans",
+    "player_pairs": "operators",
     "run_report_generated_file": "sources", "newest_output_json": "sources",
 }
 
