@@ -15,27 +15,31 @@ from pyspark.sql import functions as F
 # The two accepted layouts, each matched against the whole text.
 SPACED_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{2}(:\d{2})?$"
 ISO_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
-# Parts of an accepted text; groups: date, time, sign, hours, minutes.
-START_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}) ?([+-])(\d{2})(?::(\d{2}))?$"
+# Length of 'yyyy-MM-ddTHH:mm:ss+HH', the ISO text of an hour-only offset.
+_SHORT_ISO_LENGTH = 22
 
 
-def _normalised(text: Column) -> Column:
-    """ISO-8601 text with a full ``+HH:mm`` offset, or NULL when the form is wrong."""
+def normalised_start(text: Column) -> Column:
+    """ISO-8601 text with a full ``+HH:mm`` offset, or NULL when the form is not accepted."""
     ok = text.rlike(SPACED_FORM) | text.rlike(ISO_FORM)
-    minutes = F.regexp_extract(text, START_TEXT_PATTERN, 5)
-    iso = F.concat(
-        F.regexp_extract(text, START_TEXT_PATTERN, 1), F.lit("T"),
-        F.regexp_extract(text, START_TEXT_PATTERN, 2),
-        F.regexp_extract(text, START_TEXT_PATTERN, 3),
-        F.regexp_extract(text, START_TEXT_PATTERN, 4), F.lit(":"),
-        F.when(minutes == "", F.lit("00")).otherwise(minutes),
-    )
+    iso = F.regexp_replace(F.regexp_replace(text, r" ([+-])", "$1"), " ", "T")
+    iso = F.when(F.length(iso) == _SHORT_ISO_LENGTH, F.concat(iso, F.lit(":00"))).otherwise(iso)
     return F.when(ok, iso)
 
 
+def instant_of(iso: Column) -> Column:
+    """Instant of a normalised start text (NULL for NULL or impossible dates/offsets)."""
+    return F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+
+
+def date_of(iso: Column, instant: Column) -> Column:
+    """Written calendar date of a normalised start text, NULL whenever the instant is."""
+    return F.when(instant.isNotNull(), F.try_to_date(F.substring(iso, 1, 10), "yyyy-MM-dd"))
+
+
 def start_instant(text: Column) -> Column:
     """Timestamp (instant) the text denotes, or NULL."""
-    return F.try_to_timestamp(_normalised(text), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    return instant_of(normalised_start(text))
 
 
 def start_date(text: Column) -> Column:
@@ -44,8 +48,8 @@ def start_date(text: Column) -> Column:
     NULL whenever the instant is NULL, so date and instant are both present or
     both absent.
     """
-    written = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    return F.when(start_instant(text).isNotNull(), written)
+    iso = normalised_start(text)
+    return date_of(iso, instant_of(iso))
 
 
 def duration_minutes(duration_ms: Column) -> Column:

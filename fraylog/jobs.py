@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fraylog.functions import nested, timeparse
 from fraylog.operators import flatten, graph
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
-from fraylog.plans import gold, players, raw_reports
+from fraylog.plans import approximate, gold, players, raw_reports
 from fraylog.sources import parser_runs
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs, read_table
 from fraylog.schema import trimmed
@@ -321,3 +321,21 @@ def player_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coplay_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.weighted_pagerank(graph.player_pairs(_rows(spark, tables_dir, [])))
+
+
+# ---- approximate views and samples -----------------------------------------------------
+
+def approx_daily_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_daily_distinct_players(_rows(spark, tables_dir, []))
+
+
+def approx_dps_quantiles_by_profession(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_dps_quantiles_by_profession(_rows(spark, tables_dir, []))
+
+
+def approx_heavy_hitter_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_heavy_hitter_players(_rows(spark, tables_dir, []))
+
+
+def sampled_encounter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.sampled_encounter_audit(_rows(spark, tables_dir, []))

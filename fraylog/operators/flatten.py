@@ -63,6 +63,19 @@ def player_identity(exploded: DataFrame) -> DataFrame:
     )
 
 
+def _log_level(raw: DataFrame, carry: list[str]) -> DataFrame:
+    """Stage 0, once per log (before the explode): parse start text and duration."""
+    parsed = raw.select(*carry, "eiLogID", "durationMS", "players",
+                        timeparse.normalised_start(F.col("timeStartStd")).alias("_iso"))
+    instant = timeparse.instant_of(F.col("_iso"))
+    timed = parsed.select(*carry, "eiLogID", "durationMS", "players", "_iso", instant.alias("encounter_time"))
+    return timed.select(
+        *carry, "eiLogID", "players", "encounter_time",
+        timeparse.date_of(F.col("_iso"), F.col("encounter_time")).alias("encounter_date"),
+        timeparse.duration_minutes(F.col("durationMS")).alias("encounter_duration_minutes"),
+        (F.col("durationMS") / F.lit(1000.0)).alias("_seconds"))
+
+
 def _bound(exploded: DataFrame, carry: list[str]) -> DataFrame:
     """Stage 1: bind each nested struct once (one filter per boon id)."""
     boon_structs = [
@@ -73,10 +86,7 @@ def _bound(exploded: DataFrame, carry: list[str]) -> DataFrame:
         *carry,
         F.col("player_index").cast("int").alias("player_index"),
         F.col("eiLogID").alias("encounter_id"),
-        timeparse.start_date(F.col("timeStartStd")).alias("encounter_date"),
-        timeparse.start_instant(F.col("timeStartStd")).alias("encounter_time"),
-        timeparse.duration_minutes(F.col("durationMS")).alias("encounter_duration_minutes"),
-        (F.col("durationMS") / F.lit(1000.0)).alias("_seconds"),
+        "encounter_date", "encounter_time", "encounter_duration_minutes", "_seconds",
         F.col("p.account").alias("player_account"),
         F.col("p.name").alias("player_name"),
         F.col("p.profession").alias("profession"),
@@ -129,7 +139,9 @@ def player_metrics(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     the table columns.
     """
     carry = list(carry if carry is not None else ["source_file"])
-    exploded = explode_players(raw, carry + ["eiLogID", "timeStartStd", "durationMS"])
+    logs = _log_level(raw, carry)
+    exploded = explode_players(logs, carry + ["eiLogID", "encounter_date", "encounter_time",
+                                              "encounter_duration_minutes", "_seconds"])
     measured = _measures(_bound(exploded, carry), carry)
     return measured.select(
         "*", PRIMARY_ROLE.column(), BUILD_TYPE.column(), ROW_SURVIVABILITY.column())
