@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fraylog.functions import nested, timeparse
 from fraylog.operators import flatten, graph
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
-from fraylog.plans import approximate, gold, players, raw_reports
-from fraylog.sources import parser_runs
+from fraylog.plans import approximate, gold, pipeline, players, raw_reports
+from fraylog.session import new_work_dir
+from fraylog.sources import documents, parser_runs, served
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs, read_table
 from fraylog.schema import trimmed
 
@@ -339,3 +340,39 @@ def approx_heavy_hitter_players(spark: SparkSession, tables_dir: str) -> DataFra
 
 def sampled_encounter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.sampled_encounter_audit(_rows(spark, tables_dir, []))
+
+
+# ---- landed documents ---------------------------------------------------------------------
+
+def quarantine_bad_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that are not one JSON object, with the reason."""
+    return documents.quarantine(read_table(spark, tables_dir, "log_documents"))
+
+
+def raw_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaf field paths and types of the additive union of all landed documents."""
+    return documents.schema_union(read_table(spark, tables_dir, "log_documents"))
+
+
+# ---- batch flow, served documents ------------------------------------------------------------
+
+def refresh_all_tables(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Build the player-encounter table and the five roll-ups; row count per table.
+
+    ``warehouse`` defaults to a new folder below the shared checkpoint folder.
+    """
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    return pipeline.refresh_all(read_raw_for_players(spark, tables_dir), warehouse, as_of)
+
+
+def export_served_gold(spark: SparkSession, tables_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
+    """Build the tables and export the three served JSON array documents; elements per document."""
+    base = folder or new_work_dir(spark, "served")
+    warehouse = f"{base}/warehouse"
+    pipeline.refresh_all(read_raw_for_players(spark, tables_dir), warehouse, as_of)
+    return served.export_served(spark, warehouse, f"{base}/documents")
+
+
+def leaderboard_view(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """People-facing leaderboard from the recent-window summary, in served order."""
+    return served.leaderboard(gold.player_stats_summary(_rows(spark, tables_dir, []), as_of))

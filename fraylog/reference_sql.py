@@ -7,7 +7,8 @@ first, all computed independently of Spark:
 
 * ``parsed_logs``: raw logs with the parsed start date and instant,
 * ``player_encounters``: the player rows after both drop expectations,
-* ``player_stats_daily``: the daily player roll-up.
+* ``player_stats_daily``: the daily player roll-up,
+* ``player_stats_summary``: the recent-window summary as of 2024-05-30.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ def with_inputs(sql: str) -> str:
     """Wrap a query so the derived relations it may read are defined first."""
     return (f"WITH parsed_logs AS ({_read('operators', 'parsed_logs')}),\n"
             f"player_encounters AS ({kept_player_rows_sql()}),\n"
-            f"player_stats_daily AS ({_read('plans', 'player_stats_daily')})\n"
+            f"player_stats_daily AS ({_read('plans', 'player_stats_daily')}),\n"
+            f"player_stats_summary AS ({_read('plans', 'player_stats_summary')})\n"
             f"SELECT * FROM ({sql}) reference_result")
 
 
@@ -69,7 +71,9 @@ SQL_FILES = {
     "profession_mix_pivot": "plans", "class_base_performance": "plans", "role_profession_cube": "plans",
     "dps_outliers": "plans", "support_impact": "plans", "top_boon_providers": "plans",
     "player_dps_trend": "plans", "player_sessions": "plans", "rolling_player_summary_by_day": "plans",
-    "player_pairs": "operators",
+    "player_pairs": "operators", "stream_daily_log_counts": "plans", "stream_dedup_logs": "plans",
+    "refresh_all_tables": "plans", "export_served_gold": "sources", "leaderboard_view": "sources",
+    "quarantine_bad_log_files": "sources",
     "run_report_generated_file": "sources", "newest_output_json": "sources",
 }
 
@@ -79,7 +83,9 @@ def _inline(name: str) -> str | None:
     rows = player_rows_sql()
     if name in ROW_FAMILIES:
         return f"SELECT source_file, player_index, {', '.join(ROW_FAMILIES[name])} FROM player_encounters"
-    if name == "player_encounters":
+    if name == "stream_encounter_summary_upsert":
+        return _read("plans", "encounter_summary")
+    if name in ("player_encounters", "stream_player_encounters"):
         return f"SELECT {', '.join(PLAYER_ENCOUNTER_COLUMNS)} FROM player_encounters"
     if name == "expectation_violation_counts":
         return (f"SELECT 'valid_encounter_id' AS rule, count(*) FILTER (WHERE encounter_id IS NULL) AS violations, "
@@ -122,5 +128,6 @@ def reference_query(name: str) -> str | None:
 def reference_names() -> list[str]:
     names = list(ROW_FAMILIES) + list(SQL_FILES)
     names += ["player_encounters", "expectation_violation_counts", "source_lineage", "explode_players",
-              "encounter_time_parsing", "first_stat_fields"]
+              "encounter_time_parsing", "first_stat_fields", "stream_player_encounters",
+              "stream_encounter_summary_upsert"]
     return names
