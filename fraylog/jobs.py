@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fraylog.functions import nested, timeparse
 from fraylog.operators import flatten, graph
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
-from fraylog.plans import approximate, gold, pipeline, players, raw_reports
+from fraylog.plans import approximate, gold, learning, pipeline, players, raw_reports
 from fraylog.session import new_work_dir
 from fraylog.sources import documents, parser_runs, served
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs, read_table
@@ -376,3 +376,18 @@ def export_served_gold(spark: SparkSession, tables_dir: str, as_of=None, folder:
 def leaderboard_view(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """People-facing leaderboard from the recent-window summary, in served order."""
     return served.leaderboard(gold.player_stats_summary(_rows(spark, tables_dir, []), as_of))
+
+
+# ---- models ----------------------------------------------------------------------------------
+
+def fight_outcome_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Win probability of each later fight from a model trained on earlier fights (model stored)."""
+    raw = _raw(spark, tables_dir, ["account", "name", "profession", "group", "buffUptimes", "defenses",
+                                   "dpsAll", "dpsTargets"],
+               ["source_file", "eiLogID", "timeStartStd", "durationMS", "success"])
+    return learning.fight_outcome_model(raw, model_path)
+
+
+def player_build_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build archetypes: k-means clusters of per-player, per-class average role metrics."""
+    return learning.player_build_clusters(_rows(spark, tables_dir, []))
