@@ -2,13 +2,15 @@
 
 Each ``.sql`` file lies beside the code of the job it checks and reads the
 stored tables under their own names (``combat_logs``, ``uploads``, ...).
-Files may also read three derived relations that ``reference_query`` defines
+Files may also read derived relations that ``reference_query`` defines
 first, all computed independently of Spark:
 
 * ``parsed_logs``: raw logs with the parsed start date and instant,
 * ``player_encounters``: the player rows after both drop expectations,
 * ``player_stats_daily``: the daily player roll-up,
-* ``player_stats_summary``: the recent-window summary as of 2024-05-30.
+* ``player_stats_summary``: the recent-window summary as of 2024-05-30,
+* ``reported_files``, ``newest_json_files``: per parser run, the reported and the newest JSON file,
+* ``upload_outputs``: per upload, the resolved status and JSON path.
 """
 
 from __future__ import annotations
@@ -39,7 +41,10 @@ def with_inputs(sql: str) -> str:
     return (f"WITH parsed_logs AS ({_read('operators', 'parsed_logs')}),\n"
             f"player_encounters AS ({kept_player_rows_sql()}),\n"
             f"player_stats_daily AS ({_read('plans', 'player_stats_daily')}),\n"
-            f"player_stats_summary AS ({_read('plans', 'player_stats_summary')})\n"
+            f"player_stats_summary AS ({_read('plans', 'player_stats_summary')}),\n"
+            f"reported_files AS ({_read('sources', 'run_report_generated_file')}),\n"
+            f"newest_json_files AS ({_read('sources', 'newest_output_json')}),\n"
+            f"upload_outputs AS ({_read('sources', 'resolve_upload_output')})\n"
             f"SELECT * FROM ({sql}) reference_result")
 
 
@@ -75,6 +80,7 @@ SQL_FILES = {
     "refresh_all_tables": "plans", "export_served_gold": "sources", "leaderboard_view": "sources",
     "quarantine_bad_log_files": "sources",
     "run_report_generated_file": "sources", "newest_output_json": "sources",
+    "resolve_upload_output": "sources", "upload_outcome_daily": "sources", "upload_log_lineage": "sources",
 }
 
 
