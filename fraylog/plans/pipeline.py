@@ -25,12 +25,18 @@ from fraylog.streaming.storage import overwrite_partitions, path_exists, save_te
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table of the flow: name, layer tag, description and partitioning."""
+    """A stored table of the flow: name, layer tag, description, partitioning and read order.
+
+    Stored tables carry no row order; ``read_order`` lists (column, "asc" or
+    "desc") pairs that ``read_view`` applies when people read the table.
+    Descending keys put NULLs last, ascending keys put them first.
+    """
     name: str
     layer: str
     description: str
     partition_by: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame] | None = None
+    read_order: tuple[tuple[str, str], ...] = ()
 
 
 PLAYER_ENCOUNTERS = TableSpec(
@@ -40,16 +46,28 @@ PLAYER_ENCOUNTERS = TableSpec(
 
 ROLLUP_TABLES = (
     TableSpec("player_stats_daily", "gold", gold.PLAYER_STATS_DAILY.description, ("encounter_date",),
-              gold.player_stats_daily),
+              gold.player_stats_daily, (("encounter_date", "desc"), ("avg_dps", "desc"))),
     TableSpec("profession_performance", "gold", gold.PROFESSION_PERFORMANCE.description, ("encounter_date",),
-              gold.profession_performance),
+              gold.profession_performance, (("encounter_date", "desc"), ("avg_dps", "desc"))),
     TableSpec("squad_composition", "gold", "Daily per-sub-squad composition, balance, damage and boon uptime",
-              ("encounter_date",), gold.squad_composition),
+              ("encounter_date",), gold.squad_composition, (("encounter_date", "desc"), ("squad_group", "asc"))),
     TableSpec("encounter_summary", "gold", gold.ENCOUNTER_SUMMARY.description, ("encounter_date",),
-              gold.encounter_summary),
+              gold.encounter_summary, (("encounter_date", "desc"), ("encounter_time", "desc"))),
 )
 
-SUMMARY = TableSpec("player_stats_summary", "gold", gold.PLAYER_SUMMARY.description, ())
+SUMMARY = TableSpec("player_stats_summary", "gold", gold.PLAYER_SUMMARY.description, (),
+                    read_order=(("avg_dps", "desc"),))
+
+
+def sort_columns(spec: TableSpec) -> list:
+    """The table's read order as sort expressions."""
+    return [F.desc_nulls_last(c) if d == "desc" else F.asc_nulls_first(c) for c, d in spec.read_order]
+
+
+def read_view(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """A stored table sorted in its read order (a global sort: range exchange, then sorted partitions)."""
+    spec = {t.name: t for t in (PLAYER_ENCOUNTERS, *ROLLUP_TABLES, SUMMARY)}[name]
+    return read_table(spark, warehouse, name).orderBy(*sort_columns(spec))
 
 
 def _write(df: DataFrame, path: str, spec: TableSpec) -> None:
