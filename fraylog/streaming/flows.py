@@ -11,7 +11,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -129,15 +129,25 @@ SEEN_STATE = T.StructType([T.StructField("modified_us", T.LongType()),
 
 
 def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the first file of a log id once; remember it in the checkpointed state."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
+    """Emit the first file of a log id once; remember it in the checkpointed state.
+
+    The earliest (modification time, file name) is tracked batch by batch, so
+    memory stays at one Arrow batch however many copies of the id arrive.
+    """
+    if state.exists:
+        return
+    best = None
+    for b in batches:
+        if not len(b):
+            continue
+        first = b.sort_values(["modified_us", "source_file"]).iloc[0]
+        candidate = (int(first["modified_us"]), first["source_file"])
+        if best is None or candidate < best:
+            best = candidate
+    if best is None:
         return
-    rows = pd.concat(frames).sort_values(["modified_us", "source_file"])
-    first = rows.iloc[0]
-    state.update((int(first["modified_us"]), first["source_file"]))
-    yield pd.DataFrame([{"eiLogID": key[0], "source_file": first["source_file"],
-                         "modified_us": int(first["modified_us"])}])
+    state.update(best)
+    yield pd.DataFrame([{"eiLogID": key[0], "source_file": best[1], "modified_us": best[0]}])
 
 
 def run_dedup_logs(spark: SparkSession, raw_dir: str, table_dir: str, checkpoint_dir: str,
@@ -160,15 +170,24 @@ def read_dedup_logs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---- encounter summary kept current by upserts ---------------------------------------------------
 
+def _date_filter(dates: list) -> Column:
+    """Rows of the given encounter dates (NULL included when listed), as a partition filter."""
+    known = [d for d in dates if d is not None]
+    cond = F.col("encounter_date").isin(known) if known else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col("encounter_date").isNull()
+    return cond
+
+
 def _upsert_encounters(batch: DataFrame, batch_id: int, rows_dir: str, summary_dir: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         # all player rows seen so far, stored per (date, batch) so a replayed batch replaces itself
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), rows_dir, ["encounter_date", "batch_id"])
-        touched = batch.select("encounter_date").distinct()
-        seen = spark.read.parquet(rows_dir).drop("batch_id")
-        affected = seen.join(touched, seen["encounter_date"].eqNullSafe(touched["encounter_date"]), "left_semi")
+        # touched dates: at most one row per calendar day; filtering on them prunes the scan to those partitions
+        dates = [r["encounter_date"] for r in batch.select("encounter_date").distinct().collect()]
+        affected = spark.read.parquet(rows_dir).drop("batch_id").filter(_date_filter(dates))
         overwrite_partitions(gold.encounter_summary(affected), summary_dir, ["encounter_date"])
     finally:
         batch.unpersist()
