@@ -29,6 +29,10 @@ class RuleTable:
     rules: Sequence[tuple[Sequence[Test], str]]
     default: str
 
+    def labels(self) -> list[str]:
+        """Every label the table can give, sorted by code point (the order ``max`` uses)."""
+        return sorted({label for _, label in self.rules} | {self.default})
+
     def column(self, columns: dict[str, Column] | None = None) -> Column:
         """CASE expression; ``columns`` may map input names to expressions."""
         columns = columns or {}

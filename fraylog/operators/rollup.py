@@ -44,6 +44,19 @@ def greatest(column: str) -> Column:
     return F.max(column).alias(column)
 
 
+def greatest_label(column: str, labels: Sequence[str]) -> Column:
+    """Greatest value of a label column whose values all come from ``labels``.
+
+    The maximum is taken over each label's position in code-point order and
+    decoded afterwards, so the aggregation buffer is a fixed-width integer and
+    Spark can use hash aggregation; a plain ``max`` of strings forces a sort
+    of every group.  NULLs are skipped as ``max`` skips them.
+    """
+    ordered = F.array(*[F.lit(v) for v in sorted(labels)])
+    position = F.array_position(ordered, F.col(column))
+    return F.get(ordered, (F.max(position) - F.lit(1)).cast("int")).alias(column)
+
+
 def distinct(column: str, alias: str) -> Column:
     """Exact count of distinct non-NULL values."""
     return F.count_distinct(column).alias(alias)

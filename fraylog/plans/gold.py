@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraylog.functions.numeric import rounded_ratio
-from fraylog.functions.rules import (DAILY_SURVIVABILITY, ENCOUNTER_DIFFICULTY, GROUP_COORDINATION,
-                                     PERFORMANCE_TIER, SQUAD_BALANCE)
-from fraylog.operators.rollup import Rollup, distinct, greatest, mean, total
+from fraylog.functions.rules import (BUILD_TYPE, DAILY_SURVIVABILITY, ENCOUNTER_DIFFICULTY, GROUP_COORDINATION,
+                                     PERFORMANCE_TIER, PRIMARY_ROLE, SQUAD_BALANCE)
+from fraylog.operators.rollup import Rollup, distinct, greatest, greatest_label, mean, total
 
 # Number of days before the as-of date that the recent window reaches back.
 RECENT_WINDOW_DAYS = 30
@@ -24,7 +24,8 @@ PLAYER_STATS_DAILY = Rollup(
     description="Daily per-player, per-class damage, survival, support and crowd-control roll-up with tiers",
     keys=("encounter_date", "player_name", "profession"),
     aggregates=lambda: (
-        greatest("squad_group"), greatest("primary_role"), greatest("build_type"),
+        greatest("squad_group"), greatest_label("primary_role", PRIMARY_ROLE.labels()),
+        greatest_label("build_type", BUILD_TYPE.labels()),
         distinct("encounter_id", "total_encounters"),
         mean("dps", 0, "avg_dps"),
         total("damage_dealt"),
@@ -94,7 +95,8 @@ ENCOUNTER_SUMMARY = Rollup(
 
 def _summary_aggregates():
     return (
-        greatest("squad_group"), greatest("primary_role"), greatest("build_type"),
+        greatest("squad_group"), greatest_label("primary_role", PRIMARY_ROLE.labels()),
+        greatest_label("build_type", BUILD_TYPE.labels()),
         F.min("encounter_date").alias("first_encounter_date"),
         F.max("encounter_date").alias("last_encounter_date"),
         distinct("encounter_id", "total_encounters"),
