@@ -120,9 +120,9 @@ def source_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_raw_logs(spark, tables_dir, trimmed(["name"], ["source_file", "eiLogID"]))
     kept = (flatten.explode_players(raw, ["source_file", "eiLogID"])
             .filter(F.col("eiLogID").isNotNull() & F.col("p.name").isNotNull()))
-    # source_file is unique in the raw table, so eiLogID is constant per group
-    return kept.groupBy("source_file").agg(F.first("eiLogID").alias("eiLogID"),
-                                           F.count(F.lit(1)).alias("player_rows"))
+    # source_file is unique in the raw table, so grouping by it and its eiLogID gives the same groups
+    # while keeping a fixed-width (hash-aggregated) buffer
+    return kept.groupBy("source_file", "eiLogID").agg(F.count(F.lit(1)).alias("player_rows"))
 
 
 # ---- roll-ups ---------------------------------------------------------------
