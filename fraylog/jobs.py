@@ -34,9 +34,21 @@ def _row_keys(spark, tables_dir, *columns) -> DataFrame:
 
 # ---- flattening -----------------------------------------------------------
 
-def player_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One cleaned row per player per encounter (the player-encounter table)."""
-    return flatten.player_encounters(read_raw_for_players(spark, tables_dir))
+def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
+    return warehouse or pipeline.default_warehouse(spark)
+
+
+def player_encounters(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the player-encounter table: one cleaned row per player per encounter.
+
+    Both drop expectations are enforced with their violations counted (the
+    counts are recorded in the table's tags), every row is stamped with
+    ``processed_at``, and the table is written partitioned by encounter date,
+    replacing previous contents.  Returns the stored rows without the stamp.
+    """
+    wh = _warehouse(spark, warehouse)
+    pipeline.write_player_encounters(read_raw_for_players(spark, tables_dir), wh)
+    return pipeline.read_player_table(spark, wh).select(*flatten.PLAYER_ENCOUNTER_COLUMNS)
 
 
 def explode_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,33 +139,43 @@ def source_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- roll-ups ---------------------------------------------------------------
 
-def player_stats_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.player_stats_daily(_rows(spark, tables_dir, []))
+def player_stats_daily(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the daily per-player table (replacing previous contents); returns it."""
+    return pipeline.store(gold.player_stats_daily(_rows(spark, tables_dir, [])),
+                          _warehouse(spark, warehouse), "player_stats_daily")
 
 
-def player_stats_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Recent-window player summary; ``as_of`` defaults to today."""
-    return gold.player_stats_summary(_rows(spark, tables_dir, []), as_of)
+def player_stats_summary(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Build and store the recent-window player summary as of ``as_of`` (default today); returns it."""
+    return pipeline.store(gold.player_stats_summary(_rows(spark, tables_dir, []), as_of),
+                          _warehouse(spark, warehouse), "player_stats_summary",
+                          {"as_of": str(as_of) if as_of else "today"})
 
 
 def player_lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.player_lifetime_stats(_rows(spark, tables_dir, []))
 
 
-def profession_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.profession_performance(_rows(spark, tables_dir, []))
+def profession_performance(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the daily per-class table (replacing previous contents); returns it."""
+    return pipeline.store(gold.profession_performance(_rows(spark, tables_dir, [])),
+                          _warehouse(spark, warehouse), "profession_performance")
 
 
-def squad_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.squad_composition(_rows(spark, tables_dir, []))
+def squad_composition(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the daily per-sub-squad table (replacing previous contents); returns it."""
+    return pipeline.store(gold.squad_composition(_rows(spark, tables_dir, [])),
+                          _warehouse(spark, warehouse), "squad_composition")
 
 
 def squad_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.squad_role_counts(_rows(spark, tables_dir, []))
 
 
-def encounter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.encounter_summary(_rows(spark, tables_dir, []))
+def encounter_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the per-encounter table (replacing previous contents); returns it."""
+    return pipeline.store(gold.encounter_summary(_rows(spark, tables_dir, [])),
+                          _warehouse(spark, warehouse), "encounter_summary")
 
 
 def daily_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,10 +201,12 @@ def duplicate_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_reports.duplicate_log_report(_raw(spark, tables_dir, None, ["source_file", "file_modified", "eiLogID"]))
 
 
-def raw_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_data_quality_report(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Validate the raw table and publish the counts as a stored report table; returns it."""
     raw = _raw(spark, tables_dir, ["name", "buffUptimes", "defenses", "dpsAll"],
                ["eiLogID", "timeStartStd", "durationMS"])
-    return raw_reports.raw_data_quality_report(raw)
+    return pipeline.store(raw_reports.raw_data_quality_report(raw), _warehouse(spark, warehouse),
+                          "raw_data_quality_report")
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fraylog.operators import flatten
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS
 from fraylog.plans import gold
+from fraylog.session import checkpoint_root
 from fraylog.streaming.storage import overwrite_partitions, path_exists, save_text
 
 
@@ -58,6 +59,31 @@ ROLLUP_TABLES = (
 SUMMARY = TableSpec("player_stats_summary", "gold", gold.PLAYER_SUMMARY.description, (),
                     read_order=(("avg_dps", "desc"),))
 
+QUALITY_REPORT = TableSpec("raw_data_quality_report", "quality",
+                           "Logs and player entries of the raw table failing each named data-quality check", ())
+
+# Every stored table of the flow, by name.
+TABLES = {spec.name: spec for spec in (PLAYER_ENCOUNTERS, *ROLLUP_TABLES, SUMMARY, QUALITY_REPORT)}
+
+# Session setting naming the folder of the stored tables.
+WAREHOUSE_SETTING = "spark.fraylog.warehouse.dir"
+
+
+def default_warehouse(spark: SparkSession) -> str:
+    """Folder of the stored tables: the ``spark.fraylog.warehouse.dir`` setting when set, else
+    ``warehouse`` below the shared checkpoint folder."""
+    configured = spark.conf.get(WAREHOUSE_SETTING, None)
+    return (configured or f"{checkpoint_root(spark)}/warehouse").rstrip("/")
+
+
+def store(df: DataFrame, warehouse: str, name: str, extra_tags: dict | None = None) -> DataFrame:
+    """Write ``df`` as the named table (replacing its previous contents), tag it, and return the
+    stored table with ``df``'s columns in ``df``'s order."""
+    spec = TABLES[name]
+    _write(df, table_path(warehouse, name), spec)
+    _tag(df.sparkSession, warehouse, spec, extra_tags)
+    return read_table(df.sparkSession, warehouse, name).select(*df.columns)
+
 
 def sort_columns(spec: TableSpec) -> list:
     """The table's read order as sort expressions."""
@@ -66,8 +92,7 @@ def sort_columns(spec: TableSpec) -> list:
 
 def read_view(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A stored table sorted in its read order (a global sort: range exchange, then sorted partitions)."""
-    spec = {t.name: t for t in (PLAYER_ENCOUNTERS, *ROLLUP_TABLES, SUMMARY)}[name]
-    return read_table(spark, warehouse, name).orderBy(*sort_columns(spec))
+    return read_table(spark, warehouse, name).orderBy(*sort_columns(TABLES[name]))
 
 
 def _write(df: DataFrame, path: str, spec: TableSpec) -> None:

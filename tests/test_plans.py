@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from fraylog import jobs
-from fraylog.plans import pipeline
+from fraylog.operators import flatten
+from fraylog.plans import gold, pipeline
 from fraylog.sources.tables import read_raw_for_players
 
 
@@ -13,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_flattening_is_narrow_and_reads_only_needed_leaves(spark, sf_tiny):
-    plan = _plan(jobs.player_encounters(spark, sf_tiny))
+    plan = _plan(flatten.player_encounters(read_raw_for_players(spark, sf_tiny)))
     assert "Exchange" not in plan
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line)
     assert "PushedFilters: [IsNotNull(eiLogID), IsNotNull(players)]" in scan
@@ -30,10 +31,12 @@ def test_top_k_jobs_limit_each_group_before_the_shuffle(spark, sf_tiny):
         assert "WindowGroupLimit" in below and "Partial" in below
 
 
-def test_roll_ups_stay_in_the_jvm(spark, sf_tiny):
-    for job in (jobs.player_stats_daily, jobs.profession_performance, jobs.squad_composition,
-                jobs.encounter_summary, jobs.player_encounters):
-        plan = _plan(job(spark, sf_tiny))
+def test_roll_ups_stay_in_the_jvm_and_hash_aggregate(spark, sf_tiny):
+    rows = flatten.player_rows(read_raw_for_players(spark, sf_tiny), [])
+    for build in (gold.player_stats_daily, gold.player_stats_summary, gold.profession_performance,
+                  gold.squad_composition, gold.encounter_summary):
+        plan = _plan(build(rows))
+        assert "SortAggregate" not in plan
         assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
