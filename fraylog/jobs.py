@@ -218,6 +218,14 @@ def commander_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         _raw(spark, tables_dir, ["name"], ["recordedBy", "eiLogID", "timeStartStd", "success"]))
 
 
+def commander_weekly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commander and week: logs (once per log id), wins, win rate and squad make-up."""
+    raw = _raw(spark, tables_dir, ["account", "name", "profession", "group", "buffUptimes", "defenses",
+                                   "dpsAll", "dpsTargets"],
+               ["source_file", "file_modified", "eiLogID", "recordedBy", "timeStartStd", "durationMS", "success"])
+    return raw_reports.commander_weekly_outcomes(raw)
+
+
 def map_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_reports.map_activity(_raw(spark, tables_dir, ["name"], ["fightName", "durationMS", "success"]))
 
@@ -265,6 +273,11 @@ def player_daily_dps_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_daily_dps_change(gold.player_stats_daily(_rows(spark, tables_dir, [])))
 
 
+def player_class_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a player's main class changes from their previous active day."""
+    return players.player_class_switches(_rows(spark, tables_dir, []))
+
+
 def boon_coverage_by_squad(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.boon_coverage_by_squad(_rows(spark, tables_dir, []))
 

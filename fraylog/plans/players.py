@@ -69,6 +69,28 @@ def player_daily_dps_change(daily: DataFrame) -> DataFrame:
         (F.col("avg_dps") - F.lag("avg_dps").over(w)).alias("dps_change"))
 
 
+def player_class_switches(rows: DataFrame) -> DataFrame:
+    """Days on which a player's main class differs from the main class of their previous active day.
+
+    A player-day's main class is the class with most of the player's rows
+    that day, ties to the smallest name by code point; rows without a date or
+    a class are left out.  The ordered scan is partitioned by player over
+    player-days (at most one row per calendar day), so a heavy player adds
+    days, not rows.
+    """
+    per_class = (rows.filter(F.col("encounter_date").isNotNull() & F.col("profession").isNotNull())
+                 .groupBy("player_name", "encounter_date", "profession").agg(F.count(F.lit(1)).alias("n")))
+    main = per_class.groupBy("player_name", "encounter_date").agg(
+        F.min_by("profession", F.struct((-F.col("n")).alias("fewer_rows"), F.col("profession"))).alias("profession"))
+    w = Window.partitionBy("player_name").orderBy("encounter_date")
+    seq = main.select("player_name", "encounter_date", "profession",
+                      F.lag("encounter_date").over(w).alias("previous_date"),
+                      F.lag("profession").over(w).alias("previous_profession"))
+    return (seq.filter(F.col("previous_profession").isNotNull()
+                       & (F.col("previous_profession") != F.col("profession")))
+            .select("player_name", "encounter_date", "previous_date", "previous_profession", "profession"))
+
+
 def boon_coverage_by_squad(rows: DataFrame) -> DataFrame:
     """Per encounter and sub-squad: members and mean uptime of each tracked boon."""
     return rows.groupBy("encounter_id", "squad_group").agg(

@@ -127,6 +127,50 @@ def commander_activity(raw: DataFrame) -> DataFrame:
         win_rate(F.col("success")).alias("win_rate"))
 
 
+def commander_weekly_outcomes(raw: DataFrame) -> DataFrame:
+    """Per recording commander and week: logs, wins, win rate and the make-up of the squads led.
+
+    A log delivered again under another file counts once: per log id the
+    earliest file (by modification time, then name) is kept.  Squad figures
+    pool the kept player rows of the week's logs: average squad size, share
+    of support players and mean stability uptime.  Player rows are reduced to
+    one row per file before anything is joined, so only narrow per-log rows
+    are shuffled.  Weeks start on Monday; logs without a parsed date are left
+    out.
+    """
+    from fraylog.operators import flatten
+    players = flatten.player_rows(raw.select("source_file", "eiLogID", "timeStartStd", "durationMS", "players"),
+                                  ["source_file"])
+    per_file = players.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("squad"),
+        F.count_if(F.col("primary_role").contains("Support")).alias("supports"),
+        F.sum(F.round(F.col("stability_uptime") * F.lit(100)).cast("long")).alias("stability_centi"),
+        F.count("stability_uptime").alias("stability_rows"))
+    logs = raw.filter(F.col("eiLogID").isNotNull()).select(
+        "source_file", "eiLogID", "recordedBy", "success", "file_modified",
+        timeparse.start_date(F.col("timeStartStd")).alias("encounter_date"))
+    first_copy = F.min_by(F.struct("source_file", "recordedBy", "success", "encounter_date"),
+                          F.struct("file_modified", "source_file"))
+    kept = (logs.groupBy("eiLogID").agg(first_copy.alias("log")).select("log.*")
+            .filter(F.col("encounter_date").isNotNull()))
+    joined = kept.join(per_file, "source_file", "left")
+    week = F.date_trunc("week", F.col("encounter_date")).cast("date")
+    totals = joined.groupBy(F.col("recordedBy").alias("recorded_by"), week.alias("week")).agg(
+        F.count(F.lit(1)).alias("logs"),
+        F.count_if(F.col("success")).alias("wins"),
+        F.count("success").alias("known"),
+        F.sum(F.coalesce("squad", F.lit(0))).alias("player_rows"),
+        F.sum(F.coalesce("supports", F.lit(0))).alias("supports"),
+        F.sum("stability_centi").alias("stability_centi"),
+        F.sum("stability_rows").alias("stability_rows"))
+    return totals.select(
+        "recorded_by", "week", "logs", "wins",
+        rounded_ratio(F.col("wins"), F.col("known"), 4).alias("win_rate"),
+        rounded_ratio(F.col("player_rows"), F.col("logs"), 2).alias("avg_squad_size"),
+        rounded_ratio(F.col("supports"), F.col("player_rows"), 4).alias("support_share"),
+        rounded_ratio(F.col("stability_centi"), F.col("stability_rows") * F.lit(100), 1).alias("avg_stability_uptime"))
+
+
 def map_activity(raw: DataFrame) -> DataFrame:
     """Per battle map: logs, player entries, average fight length and win rate."""
     positive = F.when(F.col("durationMS") > 0, F.col("durationMS"))

@@ -81,6 +81,7 @@ SQL_FILES = {
     "quarantine_bad_log_files": "sources",
     "run_report_generated_file": "sources", "newest_output_json": "sources",
     "resolve_upload_output": "sources", "upload_outcome_daily": "sources", "upload_log_lineage": "sources",
+    "player_class_switches": "plans", "commander_weekly_outcomes": "plans",
 }
 
 

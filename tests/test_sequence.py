@@ -81,3 +81,20 @@ def test_sessions_match_brute_force(spark, many_partitions):
     norm = lambda t: (t[0], pd.Timestamp(t[1]).tz_localize(None) if pd.Timestamp(t[1]).tzinfo else pd.Timestamp(t[1]),
                       pd.Timestamp(t[2]).tz_localize(None) if pd.Timestamp(t[2]).tzinfo else pd.Timestamp(t[2]), int(t[3]))
     assert sorted(map(norm, got.itertuples(index=False, name=None))) == sorted(map(norm, want))
+
+
+def test_class_switches_use_the_main_class_of_each_day(spark):
+    import datetime as dt
+
+    from fraylog.plans import players
+    # made-up player rows for the test: day 2 ties Mesmer/Guardian (smallest name wins), day 3 has no class
+    d = [dt.date(2024, 3, i) for i in range(1, 6)]
+    rows = spark.createDataFrame(
+        [("Ann", d[0], "Mesmer"), ("Ann", d[0], "Mesmer"), ("Ann", d[0], "Guardian"),
+         ("Ann", d[1], "Mesmer"), ("Ann", d[1], "Guardian"),
+         ("Ann", d[2], None),
+         ("Ann", d[3], "Guardian"), ("Ann", d[4], "Mesmer"),
+         ("Bo", d[0], "Thief"), ("Bo", None, "Warrior"), ("Bo", d[1], "Thief")],
+        "player_name string, encounter_date date, profession string")
+    got = sorted(tuple(r) for r in players.player_class_switches(rows).collect())
+    assert got == [("Ann", d[1], d[0], "Mesmer", "Guardian"), ("Ann", d[4], d[3], "Guardian", "Mesmer")]
