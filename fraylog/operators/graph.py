@@ -1,9 +1,12 @@
 """Co-play graph: player pairs, connected components and weighted PageRank.
 
 Iterative algorithms run as a driver loop over DataFrame joins and
-aggregations; each round's state is checkpointed to the shared checkpoint
-folder, which bounds the lineage and lets a lost executor recompute only the
-current round.
+aggregations.  Each round's state is written as a parquet table in a fresh
+folder below the shared checkpoint folder and read back: this bounds the
+lineage, lets a lost executor recompute only the current round, and gives the
+planner the table's real size (a checkpointed DataFrame keeps the size
+estimate of the plan it came from, and join estimates would compound from
+round to round).
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraylog.session import checkpoint_root
+from fraylog.session import new_work_dir
 
 # Shared encounters needed before two players count as playing together.
 MIN_SHARED_ENCOUNTERS = 5
@@ -50,19 +53,41 @@ def _both_directions(pairs: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
+def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in this run's own folder and read it back."""
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """Each node with the smallest name of its connected component (min-label propagation)."""
-    checkpoint_root(pairs.sparkSession)
-    edges = _both_directions(pairs).checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    """Each node with the smallest name of its connected component.
+
+    Every round, each node takes the smallest label among itself and its
+    neighbours, then jumps to its label's own label (pointer jumping).  Labels
+    only ever move to smaller names of the same component, and the state is
+    stable exactly when every component carries its smallest name; the jump
+    lets long chains settle in about logarithmically many rounds instead of
+    one round per hop.
+    """
+    work = new_work_dir(pairs.sparkSession, "components")
+    edges = _stored(_both_directions(pairs), work, "edges")
+    labels = _stored(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")),
+                     work, "labels-0")
+    round_no = 0
     while True:
+        round_no += 1
         offered = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
-                   .checkpoint())
+        propagated = labels.join(best, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        hop = propagated.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+        jumped = propagated.join(hop, propagated["label"] == hop["via"], "left").select(
+            "node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
+        updated = _stored(jumped.join(labels.withColumnRenamed("label", "before"), "node")
+                          .select("node", "label", (F.col("label") < F.col("before")).alias("changed")),
+                          work, f"labels-{round_no}")
         if updated.filter(F.col("changed")).limit(1).count() == 0:
             return updated.select(F.col("node").alias("player_name"), F.col("label").alias("community"))
         labels = updated.drop("changed")
@@ -70,14 +95,14 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 def weighted_pagerank(pairs: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Stationary rank of r(v) = (1-d)/N + d * sum_u r(u) w(u,v) / W(u), normalised to sum 1."""
-    checkpoint_root(pairs.sparkSession)
+    work = new_work_dir(pairs.sparkSession, "pagerank")
     edges = _both_directions(pairs, "shared_encounters")
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = (edges.join(out_weight, "src")
-                   .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint())
+    transitions = _stored(edges.join(out_weight, "src")
+                          .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), work, "transitions")
     nodes = transitions.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = _stored(nodes.withColumn("rank", F.lit(1.0 / n)), work, "ranks-0")
     settled = ranks
     for round_no in range(1, MAX_ROUNDS + 1):
         flow = (transitions.join(ranks, transitions["src"] == ranks["node"])
@@ -85,8 +110,8 @@ def weighted_pagerank(pairs: DataFrame, damping: float = DAMPING) -> DataFrame:
         ranks = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
         if round_no % ROUNDS_PER_CHECK == 0:
-            # write the state every few rounds; stop once it no longer moves
-            ranks = ranks.checkpoint()
+            # store the state every few rounds; stop once it no longer moves
+            ranks = _stored(ranks, work, f"ranks-{round_no}")
             moved = (ranks.join(settled.withColumnRenamed("rank", "before"), "node")
                      .agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0])
             settled = ranks

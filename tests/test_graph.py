@@ -69,3 +69,18 @@ def test_pairs_components_rank(spark):
     got_rank = {x.player_name: x.rank for x in graph.weighted_pagerank(pairs).collect()}
     for name, i in idx.items():
         assert abs(got_rank[name] - r[i]) <= 1e-6 * r[i]
+
+
+def test_components_of_a_long_chain_and_separate_parts(spark):
+    # made-up graph for the test: a 40-node path numbered out of order, a triangle and a lone edge
+    order = list(range(40))
+    random.Random(5).shuffle(order)
+    names = [f"n{i:03d}" for i in order]
+    edges = [(min(a, b), max(a, b)) for a, b in zip(names, names[1:])]
+    edges += [("t1", "t2"), ("t2", "t3"), ("t1", "t3"), ("x", "y")]
+    pairs = spark.createDataFrame([(a, b, 5) for a, b in edges],
+                                  "player_a string, player_b string, shared_encounters bigint")
+    got = {r.player_name: r.community for r in graph.connected_components(pairs).collect()}
+    assert {got[n] for n in names} == {min(names)}
+    assert {got["t1"], got["t2"], got["t3"]} == {"t1"} and got["x"] == got["y"] == "x"
+    assert len(got) == 45
