@@ -21,7 +21,7 @@ from fraylog.operators import flatten
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS
 from fraylog.plans import gold
 from fraylog.session import checkpoint_root
-from fraylog.streaming.storage import overwrite_partitions, path_exists, save_text
+from fraylog.streaming.storage import by_partition_values, overwrite_partitions, path_exists, save_text
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def read_view(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, spec: TableSpec) -> None:
-    writer = df.write.mode("overwrite")
+    writer = by_partition_values(df, list(spec.partition_by)).write.mode("overwrite")
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(path)
@@ -123,7 +123,8 @@ def write_player_encounters(raw: DataFrame, warehouse: str, mode: str = "overwri
     observation = Observation("player_row_expectations")
     rows = flatten.player_rows(raw, [], observation).select(
         *flatten.PLAYER_ENCOUNTER_COLUMNS, F.current_timestamp().alias("processed_at"))
-    writer = rows.write.mode(mode).partitionBy(*PLAYER_ENCOUNTERS.partition_by)
+    writer = by_partition_values(rows, list(PLAYER_ENCOUNTERS.partition_by)).write.mode(mode).partitionBy(
+        *PLAYER_ENCOUNTERS.partition_by)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(table_path(warehouse, PLAYER_ENCOUNTERS.name))

@@ -20,9 +20,20 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return spark.createDataFrame([], schema)
 
 
+def by_partition_values(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """``df`` rebalanced on its table partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds (tasks
+    x values small files).  The rebalance hint lets adaptive execution keep
+    each value in few tasks, split a value too large for one task, and merge
+    small ones, so files come out near the advisory partition size.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace only the partitions present in ``df`` (an idempotent, in-place update)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition_values(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
