@@ -421,7 +421,7 @@ def fight_outcome_model(spark: SparkSession, tables_dir: str, model_path: str |
     """Win probability of each later fight from a model trained on earlier fights (model stored)."""
     raw = _raw(spark, tables_dir, ["account", "name", "profession", "group", "buffUptimes", "defenses",
                                    "dpsAll", "dpsTargets"],
-               ["source_file", "eiLogID", "timeStartStd", "durationMS", "success"])
+               ["source_file", "file_modified", "eiLogID", "timeStartStd", "durationMS", "success"])
     return learning.fight_outcome_model(raw, model_path)
 
 

@@ -174,7 +174,8 @@ def refresh_touched_dates(new_raw: DataFrame, warehouse: str, as_of=None) -> Dat
         *flatten.PLAYER_ENCOUNTER_COLUMNS, F.current_timestamp().alias("processed_at")).persist()
     try:
         dates = [r["encounter_date"] for r in touched_dates(new_rows).collect()]  # one row per calendar day
-        new_rows.write.mode("append").partitionBy(*PLAYER_ENCOUNTERS.partition_by).parquet(
+        by_partition_values(new_rows, list(PLAYER_ENCOUNTERS.partition_by)).write.mode("append").partitionBy(
+            *PLAYER_ENCOUNTERS.partition_by).parquet(
             table_path(warehouse, PLAYER_ENCOUNTERS.name))
     finally:
         new_rows.unpersist()
