@@ -18,6 +18,8 @@ from fraylog.session import new_work_dir
 
 # Shared encounters needed before two players count as playing together.
 MIN_SHARED_ENCOUNTERS = 5
+# Largest roster paired up as one block; bigger rosters are split into player buckets of about this size.
+ROSTER_BLOCK = 1000
 # PageRank damping factor and stopping rule.
 DAMPING = 0.85
 MAX_ROUNDS = 200
@@ -25,23 +27,35 @@ TOLERANCE = 1e-10  # largest relative change of any rank over one check interval
 ROUNDS_PER_CHECK = 8
 
 
-def player_pairs(rows: DataFrame, min_shared: int = MIN_SHARED_ENCOUNTERS) -> DataFrame:
+def player_pairs(rows: DataFrame, min_shared: int = MIN_SHARED_ENCOUNTERS,
+                 roster_block: int = ROSTER_BLOCK) -> DataFrame:
     """Unordered pairs of distinct names sharing at least ``min_shared`` distinct encounters.
 
     Memberships are de-duplicated first (copies of a log add nothing), and
-    players with fewer than ``min_shared`` encounters are dropped before the
-    self-join because they cannot be in any qualifying pair.  The self-join
-    is keyed by encounter, so its work per key is bounded by the size of one
-    squad.
+    players with fewer than ``min_shared`` encounters are dropped before
+    pairing because they cannot be in any qualifying pair.  Pairs are made per
+    encounter; a roster larger than ``roster_block`` is split into player
+    buckets of about that size, and each pair is made once, in the block of
+    its two players' buckets, so no single task pairs up a whole oversized
+    roster.  Pair counts are combined map-side before the final shuffle.
     """
     members = (rows.filter(F.col("encounter_id").isNotNull() & F.col("player_name").isNotNull())
                .select("encounter_id", "player_name").distinct())
     eligible = (members.groupBy("player_name").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_shared).select("player_name"))
     members = members.join(eligible, "player_name", "left_semi")
-    a = members.select("encounter_id", F.col("player_name").alias("player_a"))
-    b = members.select("encounter_id", F.col("player_name").alias("player_b"))
-    together = a.join(b, "encounter_id").filter(F.col("player_a") < F.col("player_b"))
+    rosters = members.groupBy("encounter_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(roster_block)).cast("int").alias("buckets"))
+    bucketed = members.join(rosters, "encounter_id").select(
+        "encounter_id", "player_name", "buckets",
+        F.pmod(F.xxhash64("player_name"), F.col("buckets")).cast("int").alias("bucket"))
+    partner = F.explode(F.sequence(F.lit(0), F.col("buckets") - F.lit(1)))
+    a = bucketed.select("encounter_id", F.col("player_name").alias("player_a"),
+                        F.col("bucket").alias("bucket_a"), partner.alias("bucket_b"))
+    b = bucketed.select("encounter_id", F.col("player_name").alias("player_b"),
+                        F.col("bucket").alias("bucket_b"), partner.alias("bucket_a"))
+    together = (a.join(b, ["encounter_id", "bucket_a", "bucket_b"])
+                .filter(F.col("player_a") < F.col("player_b")))
     return (together.groupBy("player_a", "player_b").agg(F.count(F.lit(1)).alias("shared_encounters"))
             .filter(F.col("shared_encounters") >= min_shared))
 

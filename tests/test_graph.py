@@ -42,6 +42,9 @@ def test_pairs_components_rank(spark):
     pairs = graph.player_pairs(rows)
     want = _brute_pairs(data)
     assert {(r.player_a, r.player_b): r.shared_encounters for r in pairs.collect()} == want
+    # every roster split into buckets of two players: the same pairs, each counted once
+    split = graph.player_pairs(rows, roster_block=2)
+    assert {(r.player_a, r.player_b): r.shared_encounters for r in split.collect()} == want
 
     parent = {}
     def find(x):
