@@ -6,10 +6,12 @@ holding ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraylog.llm import quality, secrets, shards, winnow
+from fraylog.llm import (bpe, licenses, lines, quality, secrets, shards, simhash, unigram, winnow, wrappers)
 from fraylog.session import table_path
 
 N_SHARDS = 40
@@ -68,3 +70,51 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (F.lit(CONTAMINATED_SHARE) * F.col("n_hit") >= F.col("n_words"))
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many lines it has and loses to the lines that many documents share."""
+    found = lines.drop_frequent_lines(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    found = wrappers.extract_text(_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of byte-pair tokens and digests of the ids and of the text decoded from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = bpe.encode_documents(_table(spark, tables_dir, "documents"), path)
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the licences it names or quotes and where."""
+    docs = _table(spark, tables_dir, "documents")
+    found = licenses.find_licences(docs, licenses.word_rarity(docs))
+    named = F.filter("found", lambda m: m["phrase"] < len(licenses.NAMED))
+
+    def labels(matches) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(named, lambda m: m["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels("found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its SimHash and the smallest id among its near duplicates."""
+    found = simhash.group_documents(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of words and of unigram tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return unigram.token_counts(_table(spark, tables_dir, "documents"), unigram.piece_scores(path))
