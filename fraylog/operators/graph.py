@@ -39,11 +39,13 @@ def player_pairs(rows: DataFrame, min_shared: int = MIN_SHARED_ENCOUNTERS,
     its two players' buckets, so no single task pairs up a whole oversized
     roster.  Pair counts are combined map-side before the final shuffle.
     """
-    members = (rows.filter(F.col("encounter_id").isNotNull() & F.col("player_name").isNotNull())
-               .select("encounter_id", "player_name").distinct())
+    work = new_work_dir(rows.sparkSession, "rosters")
+    # stored, because every branch below starts from the memberships and would flatten the logs again
+    members = _stored(rows.filter(F.col("encounter_id").isNotNull() & F.col("player_name").isNotNull())
+                      .select("encounter_id", "player_name").distinct(), work, "members")
     eligible = (members.groupBy("player_name").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") >= min_shared).select("player_name"))
-    members = members.join(eligible, "player_name", "left_semi")
+    members = _stored(members.join(eligible, "player_name", "left_semi"), work, "eligible")
     rosters = members.groupBy("encounter_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(roster_block)).cast("int").alias("buckets"))
     bucketed = members.join(rosters, "encounter_id").select(
@@ -131,5 +133,7 @@ def weighted_pagerank(pairs: DataFrame, damping: float = DAMPING) -> DataFrame:
             settled = ranks
             if moved is None or moved < TOLERANCE:
                 break
+    else:
+        raise RuntimeError(f"ranks still move after {MAX_ROUNDS} rounds")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select(F.col("node").alias("player_name"), (F.col("rank") / F.lit(total)).alias("rank"))

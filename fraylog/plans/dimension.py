@@ -41,21 +41,25 @@ def _version_dirs(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def read_dimension(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _version_dirs(spark, f"{root}/dimension")
+def read_dimension(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest stored dimension, or the newest of a batch below ``before``."""
+    versions = [v for v in _version_dirs(spark, f"{root}/dimension") if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{root}/dimension/v={versions[-1]}")
 
 
 def upsert_batch(rows: DataFrame, root: str, batch_no: int) -> None:
-    """Merge one batch of player rows into the stored dimension (insert new accounts, update others)."""
+    """Merge one batch of player rows into the stored dimension (insert new accounts, update others).
+
+    Batches are numbered in order.  Running the last one again replaces what its first run stored.
+    """
     spark = rows.sparkSession
     pairs_dir = f"{root}/pairs"
     pairs = (rows.filter(F.col("player_account").isNotNull() & F.col("encounter_id").isNotNull())
              .select(F.col("player_account").alias("account"), "encounter_id").distinct())
     if path_exists(spark, pairs_dir):
-        seen = spark.read.parquet(pairs_dir).filter(F.col("batch") != batch_no).select("account", "encounter_id")
+        seen = spark.read.parquet(pairs_dir).filter(F.col("batch") < batch_no).select("account", "encounter_id")
         fresh = pairs.join(seen, ["account", "encounter_id"], "left_anti")
     else:
         fresh = pairs
@@ -65,7 +69,7 @@ def upsert_batch(rows: DataFrame, root: str, batch_no: int) -> None:
     new_counts = fresh.groupBy("account").agg(F.count(F.lit(1)).alias("new_encounters"))
     profile = batch_profile(rows).join(new_counts, "account", "left")
 
-    current = read_dimension(spark, root)
+    current = read_dimension(spark, root, before=batch_no)
     if current is None:
         merged = profile.select(
             "account", F.col("latest.player_name").alias("latest_name"),

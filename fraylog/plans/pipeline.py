@@ -2,8 +2,8 @@
 
 ``refresh_all`` builds everything in dependency order, writing the
 player-encounter table once (partitioned by encounter date) and reading it
-back for all roll-ups.  ``refresh_touched_dates`` appends newly arrived logs
-and recomputes only the date partitions they touch; the recent-window
+back for all roll-ups.  ``refresh_touched_dates`` adds newly arrived logs under
+their batch id and recomputes only the date partitions they touch; the recent-window
 summary (whose window moves) is recomputed whole.
 """
 
@@ -16,12 +16,14 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from fraylog.operators import flatten
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS
 from fraylog.plans import gold
+from fraylog.schema import PLAYER_ROW_INPUT
 from fraylog.session import checkpoint_root
-from fraylog.streaming.storage import by_partition_values, overwrite_partitions, path_exists, save_text
+from fraylog.streaming.storage import by_partition_values, overwrite_partitions, save_text
 
 
 @dataclass(frozen=True)
@@ -113,25 +115,53 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse}/{name}"
 
 
-def read_player_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(table_path(warehouse, PLAYER_ENCOUNTERS.name))
+# Batch id of the player rows that a full build stores.
+FULL_BUILD = "full"
 
 
-def write_player_encounters(raw: DataFrame, warehouse: str, mode: str = "overwrite") -> dict:
-    """Flatten ``raw`` into the player-encounter table; returns the expectation counters."""
-    spark = raw.sparkSession
-    observation = Observation("player_row_expectations")
-    rows = flatten.player_rows(raw, [], observation).select(
+def player_table_rows(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+    return flatten.player_rows(raw, [], observation).select(
         *flatten.PLAYER_ENCOUNTER_COLUMNS, F.current_timestamp().alias("processed_at"))
-    writer = by_partition_values(rows, list(PLAYER_ENCOUNTERS.partition_by)).write.mode(mode).partitionBy(
-        *PLAYER_ENCOUNTERS.partition_by)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(table_path(warehouse, PLAYER_ENCOUNTERS.name))
-    counts = observation.get
+
+
+def read_player_table(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored player rows; the schema is declared because a table without rows holds no file to tell it."""
+    schema = table_schema(spark, PLAYER_ENCOUNTERS).add("batch_id", "string")
+    return spark.read.schema(schema).parquet(table_path(warehouse, PLAYER_ENCOUNTERS.name)).drop("batch_id")
+
+
+def table_schema(spark: SparkSession, spec: TableSpec) -> StructType:
+    """Columns and types of the player table or a dated roll-up, as their plans over no rows have them."""
+    rows = player_table_rows(spark.createDataFrame([], PLAYER_ROW_INPUT))
+    schema = (spec.build(rows) if spec.build else rows).schema
+    return StructType([StructField(f.name, f.dataType) for f in schema])
+
+
+def _store_player_rows(rows: DataFrame, warehouse: str, batch_id: str, overwrite: str) -> None:
+    """Write player rows by date and batch; ``overwrite`` says which partitions go: "static" all, "dynamic" its own."""
+    (by_partition_values(rows.withColumn("batch_id", F.lit(batch_id)), list(PLAYER_ENCOUNTERS.partition_by))
+     .write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+     .partitionBy(*PLAYER_ENCOUNTERS.partition_by, "batch_id").parquet(table_path(warehouse, PLAYER_ENCOUNTERS.name)))
+
+
+def _observed(observation: Observation, raw: DataFrame) -> dict:
+    """The expectation counters; a plan over no logs may be dropped whole and then observes nothing."""
+    return {} if raw.isEmpty() else observation.get
+
+
+def _tag_player_table(spark: SparkSession, warehouse: str, counts: dict) -> None:
     _tag(spark, warehouse, PLAYER_ENCOUNTERS,
          {"expectations": {e.name: counts.get(e.name, 0) for e in PLAYER_ROW_EXPECTATIONS},
           "rows_checked": counts.get("rows_checked", 0)})
+
+
+def write_player_encounters(raw: DataFrame, warehouse: str) -> dict:
+    """Flatten ``raw`` into the player-encounter table; returns the expectation counters."""
+    spark = raw.sparkSession
+    observation = Observation("player_row_expectations")
+    _store_player_rows(player_table_rows(raw, observation), warehouse, FULL_BUILD, "static")
+    counts = _observed(observation, raw)
+    _tag_player_table(spark, warehouse, counts)
     return counts
 
 
@@ -150,7 +180,7 @@ def refresh_all(raw: DataFrame, warehouse: str, as_of: _dt.date | str | None = N
 
 def table_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Row count of each stored table (parquet footers answer these counts)."""
-    counts = [(spec.name, spark.read.parquet(table_path(warehouse, spec.name)).count())
+    counts = [(spec.name, read_table(spark, warehouse, spec.name).count())
               for spec in (PLAYER_ENCOUNTERS, *ROLLUP_TABLES, SUMMARY)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -160,25 +190,26 @@ def touched_dates(new_rows: DataFrame) -> DataFrame:
     return new_rows.select("encounter_date").distinct()
 
 
-def refresh_touched_dates(new_raw: DataFrame, warehouse: str, as_of=None) -> DataFrame:
-    """Append new logs and recompute only the touched date partitions of the dated roll-ups.
+def refresh_touched_dates(new_raw: DataFrame, warehouse: str, batch_id: str, as_of=None) -> DataFrame:
+    """Add a batch of new logs and recompute only the touched date partitions of the dated roll-ups.
 
-    Returns the touched dates.  The player table receives the new rows by
-    append; each dated roll-up is rebuilt from the player rows of the touched
+    Returns the touched dates.  The player table holds the new rows under
+    ``batch_id``, so running a batch again replaces its rows instead of
+    doubling them; its expectation counts are kept in the table's tags.  Each dated roll-up is rebuilt from the player rows of the touched
     dates and replaces exactly those partitions; the recent-window summary is
     rebuilt whole because its window depends on the as-of date.
     """
     spark = new_raw.sparkSession
+    if batch_id == FULL_BUILD:
+        raise ValueError(f"{FULL_BUILD!r} names the rows of the full build")
     observation = Observation("player_row_expectations")
-    new_rows = flatten.player_rows(new_raw, [], observation).select(
-        *flatten.PLAYER_ENCOUNTER_COLUMNS, F.current_timestamp().alias("processed_at")).persist()
+    new_rows = player_table_rows(new_raw, observation).persist()
     try:
         dates = [r["encounter_date"] for r in touched_dates(new_rows).collect()]  # one row per calendar day
-        by_partition_values(new_rows, list(PLAYER_ENCOUNTERS.partition_by)).write.mode("append").partitionBy(
-            *PLAYER_ENCOUNTERS.partition_by).parquet(
-            table_path(warehouse, PLAYER_ENCOUNTERS.name))
+        _store_player_rows(new_rows, warehouse, batch_id, "dynamic")
     finally:
         new_rows.unpersist()
+    _tag_player_table(spark, warehouse, _observed(observation, new_raw))
     rows = read_player_table(spark, warehouse)
     known = [d for d in dates if d is not None]
     cond = F.col("encounter_date").isin(known) if known else F.lit(False)
@@ -193,7 +224,7 @@ def refresh_touched_dates(new_raw: DataFrame, warehouse: str, as_of=None) -> Dat
 
 def touched_report(spark: SparkSession, warehouse: str, touched: DataFrame) -> DataFrame:
     """Per encounter date of the daily table: player-days, damage and whether new logs touched it."""
-    daily = spark.read.parquet(table_path(warehouse, "player_stats_daily"))
+    daily = read_table(spark, warehouse, "player_stats_daily")
     per_date = daily.groupBy("encounter_date").agg(
         F.count(F.lit(1)).alias("player_days"), F.sum("total_damage_dealt").alias("damage_dealt"))
     t = touched.select(F.col("encounter_date").alias("t"), F.lit(True).alias("touched"))
@@ -203,8 +234,9 @@ def touched_report(spark: SparkSession, warehouse: str, touched: DataFrame) -> D
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(warehouse, name))
-
-
-def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
-    return path_exists(spark, table_path(warehouse, name))
+    if name == PLAYER_ENCOUNTERS.name:
+        return read_player_table(spark, warehouse)
+    reader = spark.read
+    if TABLES[name].partition_by:
+        reader = reader.schema(table_schema(spark, TABLES[name]))
+    return reader.parquet(table_path(warehouse, name))

@@ -9,6 +9,7 @@ from fraylog.functions.numeric import mean_half_up, rounded_ratio
 from fraylog.operators.flatten import TRACKED_BOONS
 from fraylog.operators.joins import broadcast_if_small
 from fraylog.operators.rollup import mean
+from fraylog.session import new_work_dir
 
 
 def name_collision_report(rows: DataFrame) -> DataFrame:
@@ -241,7 +242,11 @@ def rolling_player_summary_by_day(rows: DataFrame, window_days: int = 30) -> Dat
     de-duplicated per as-of date.
     """
     keys = ["player_name", "profession"]
-    dated = rows.filter(F.col("encounter_date").isNotNull())
+    # stored, because dates, totals and encounters are each taken from it
+    path = new_work_dir(rows.sparkSession, "player-days") + "/rows"
+    rows.filter(F.col("encounter_date").isNotNull()).select(
+        "encounter_date", "encounter_id", *keys, "dps", "damage_dealt").write.parquet(path)
+    dated = rows.sparkSession.read.parquet(path)
     as_of_dates = dated.select(F.col("encounter_date").alias("as_of")).distinct()
 
     def fan_out(df: DataFrame, date_col: str) -> DataFrame:

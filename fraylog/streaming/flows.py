@@ -8,12 +8,14 @@ everything present and stop.
 
 from __future__ import annotations
 
+from threading import Event
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.listener import StreamingQueryListener
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fraylog.functions import timeparse
@@ -45,6 +47,33 @@ def _run(writer, checkpoint_dir: str):
 EXPECTATION_METRICS = "player_row_expectations"
 
 
+class MetricTotals(StreamingQueryListener):
+    """Sums a stream's observed metrics over all its micro-batches, however many there are."""
+
+    def __init__(self, name: str):
+        self.name, self.totals, self.ended = name, {}, {}
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.setdefault(str(event.runId), Event())
+
+    def onQueryProgress(self, event) -> None:
+        metrics = event.progress.observedMetrics.get(self.name)
+        totals = self.totals.setdefault(str(event.progress.runId), {})
+        for k, v in (metrics.asDict() if metrics else {}).items():
+            totals[k] = totals.get(k, 0) + (v or 0)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.setdefault(str(event.runId), Event()).set()
+
+    def of(self, run_id: str) -> dict:
+        """A finished run's totals; events arrive in order, so its end follows its last micro-batch."""
+        self.ended.setdefault(run_id, Event()).wait()
+        return self.totals.get(run_id, {})
+
+
 def run_player_encounter_stream(spark: SparkSession, raw_dir: str, table_dir: str, checkpoint_dir: str,
                                 max_files_per_trigger: int | None = None) -> dict:
     """Append the player rows of newly arrived logs to the player-encounter table.
@@ -60,14 +89,12 @@ def run_player_encounter_stream(spark: SparkSession, raw_dir: str, table_dir: st
         *flatten.PLAYER_ENCOUNTER_COLUMNS, F.current_timestamp().alias("processed_at"))
     writer = (kept.writeStream.format("parquet").option("path", table_dir)
               .partitionBy("encounter_date").outputMode("append"))
-    query = _run(writer, checkpoint_dir)
-    totals: dict = {}
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(EXPECTATION_METRICS)
-        if metrics:
-            for k, v in metrics.asDict().items():
-                totals[k] = totals.get(k, 0) + (v or 0)
-    return totals
+    totals = MetricTotals(EXPECTATION_METRICS)
+    spark.streams.addListener(totals)
+    try:
+        return totals.of(str(_run(writer, checkpoint_dir).runId))
+    finally:
+        spark.streams.removeListener(totals)
 
 
 def read_player_encounters(spark: SparkSession, table_dir: str) -> DataFrame:
