@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import struct
 import tempfile
 import uuid
 from functools import cached_property, lru_cache
@@ -29,6 +30,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 END = 256
 # Encoded words that a worker remembers at most before it starts anew.
 REMEMBERED = 400_000
+# Texts whose new words are looked up together.
+TOGETHER = 256
 # Words longer than this are merged with a queue of pairs.
 SHORT_WORD = 48
 
@@ -95,7 +98,9 @@ class Encoder:
         self.ids = {bytes(to_byte[c] for c in token): i for token, i in spec["model"]["vocab"].items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         vocab = spec["model"]["vocab"]
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        merges = [(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(merges)}
+        self.merged = [m for _, _, m in merges]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = dict(zip(self.ids.values(), self.ids)) | {i: s.encode() for s, i in self.special.items()}
         self.single = [self.ids[bytes([b])] for b in range(256)]
@@ -140,13 +145,16 @@ class Encoder:
         parts = [self.single[b] for b in word]
         if len(parts) > SHORT_WORD:
             return self._merge_long(parts)
-        merges = self.merges
-        while len(parts) > 1:
-            best = min(((merges[p][0], i) for i, p in enumerate(zip(parts, parts[1:])) if p in merges), default=None)
-            if best is None:
-                break
-            i = best[1]
-            parts[i:i + 2] = [merges[parts[i], parts[i + 1]][1]]
+        rank, never = self.ranks.get, len(self.merged)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            parts[i] = self.merged[best]
+            del parts[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
         return parts
 
     def _merge_long(self, parts: list) -> list[int]:
@@ -155,17 +163,17 @@ class Encoder:
 
         def offer(i: int) -> None:
             j = after[i]
-            if j < len(parts) and (m := self.merges.get((parts[i], parts[j]))):
-                heapq.heappush(queue, (m[0], i, parts[i], parts[j], m[1]))
+            if j < len(parts) and (rank := self.ranks.get((parts[i], parts[j]))) is not None:
+                heapq.heappush(queue, (rank, i, parts[i], parts[j]))
 
         for i in range(len(parts) - 1):
             offer(i)
         while queue:
-            _, i, a, b, merged = heapq.heappop(queue)
+            rank, i, a, b = heapq.heappop(queue)
             j = after[i]
             if parts[i] != a or j >= len(parts) or parts[j] != b:
                 continue
-            parts[i], parts[j], after[i] = merged, None, after[j]
+            parts[i], parts[j], after[i] = self.merged[rank], None, after[j]
             if after[i] < len(parts):
                 before[after[i]] = i
             if before[i] >= 0:
@@ -177,29 +185,24 @@ class Encoder:
         listed = [(w, w.encode("utf-8", "surrogatepass")) for w in words]
         for (word, data), found in zip(listed, self.look_up([d for _, d in listed]).tolist()):
             ids = [found] if found >= 0 else self.merge(data)
-            self.remembered[word] = np.array(ids, "<u4").tobytes()
+            self.remembered[word] = struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, packed as little-endian unsigned 32-bit integers."""
         split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         special = {s: np.array([i], "<u4").tobytes() for s, i in self.special.items()}
         result = []
-        for text in texts:
-            held = split is not None and any(s in text for s in self.special)
-            packed = []
-            for part in split.split(text) if held else [text]:
-                if part in special:
-                    packed.append(special[part])
-                    continue
-                words = WORDS.findall(part)
-                new = set(words).difference(self.remembered)
-                if new:
-                    if len(self.remembered) + len(new) > REMEMBERED:
-                        self.remembered.clear()
-                        new = set(words)
-                    self._learn(new)
-                packed.extend(map(self.remembered.__getitem__, words))
-            result.append(b"".join(packed))
+        for at in range(0, len(texts), TOGETHER):
+            # a special token is a word of its own, whatever surrounds it
+            words_of = [[w for part in split.split(text) for w in ([part] if part in special else WORDS.findall(part))]
+                        if split and any(s in text for s in special) else WORDS.findall(text)
+                        for text in texts[at:at + TOGETHER]]
+            words = set().union(*words_of)
+            if len(self.remembered) + len(words) > REMEMBERED:
+                self.remembered.clear()
+            self._learn(words.difference(self.remembered, special))
+            self.remembered |= special
+            result += [b"".join(map(self.remembered.__getitem__, w)) for w in words_of]
         return result
 
     def decode(self, packed: bytes) -> str:
