@@ -141,7 +141,7 @@ def test_automaton_holds_exactly_its_words():
     encoder.automaton = bpe.word_automaton(words)
     asked = [*words, b"ta", b"tapss", b"x", b"stop"]
     assert encoder.look_up(asked).tolist() == [words.get(w, -1) for w in asked]
-    # "tap" and "top" share their endings: 8 states of which only "s" differs from a plain trie's 13 edges
+    # "tap" and "top" share their endings, so there are fewer edges than letters
     assert int(encoder.automaton[0]) < sum(len(w) + 1 for w in words)
 
 
@@ -180,10 +180,10 @@ def test_licences(text_rows, text_table):
 
 
 def test_licence_text_is_found_despite_small_changes(spark):
-    notice = ("Permission is hereby granted, free of charge, to any person who obtains a copy of this software")
+    notice = ("Permission is hereby granted, free of charge, to any person acquiring a copy of this software")
     rows = spark.createDataFrame([(1, notice), (2, "permission is granted")], "doc_id long, text string")
     found = {r["doc_id"]: r["found"] for r in licenses.find_licences(rows, licenses.word_rarity(rows)).collect()}
-    assert found[2] == [] and found[1] == [] or [m["label"] for m in found[1]] == ["mit"]
+    assert [m["label"] for m in found[1]] == ["mit"] and found[2] == []
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><li>Menu</nav>
