@@ -15,21 +15,21 @@ from fraylog.functions import nested, timeparse
 from fraylog.operators import flatten, graph
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
 from fraylog.plans import approximate, gold, learning, pipeline, players, raw_reports
-from fraylog.session import new_work_dir
+from fraylog.session import stored
 from fraylog.sources import documents, parser_runs, served
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs, read_table
 from fraylog.schema import trimmed
 
-# As-of date used by the recent-window jobs when none is given.
-DEFAULT_AS_OF = None
 
-
-def _rows(spark: SparkSession, tables_dir: str, carry=None) -> DataFrame:
-    return flatten.player_rows(read_raw_for_players(spark, tables_dir), carry)
+def _rows(spark: SparkSession, tables_dir: str, *columns: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The named columns of the cleaned player rows (default: all); the scan decodes only what they are made from."""
+    columns = columns or tuple(flatten.PLAYER_ENCOUNTER_COLUMNS)
+    fields = trimmed(flatten.player_fields(columns), [*carry, "eiLogID", "timeStartStd", "durationMS"])
+    return flatten.player_rows(read_raw_logs(spark, tables_dir, fields), list(carry)).select(*carry, *columns)
 
 
 def _row_keys(spark, tables_dir, *columns) -> DataFrame:
-    return _rows(spark, tables_dir, ["source_file"]).select("source_file", "player_index", *columns)
+    return _rows(spark, tables_dir, "player_index", *columns, carry=("source_file",))
 
 
 # ---- flattening -----------------------------------------------------------
@@ -58,6 +58,10 @@ def explode_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.player_identity(flatten.explode_players(raw, ["source_file", "eiLogID"]))
 
 
+def _boon_columns(kind: str) -> list[str]:
+    return [f"{name}_{kind}" for name, _ in flatten.TRACKED_BOONS]
+
+
 def buff_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uptime and generation of the five tracked boons per player row."""
     cols = [f"{n}_{k}" for n, _ in flatten.TRACKED_BOONS for k in ("uptime", "generation")]
@@ -130,65 +134,71 @@ def expectation_violation_counts(spark: SparkSession, tables_dir: str) -> DataFr
 def source_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept player rows per raw log file."""
     raw = read_raw_logs(spark, tables_dir, trimmed(["name"], ["source_file", "eiLogID"]))
-    kept = (flatten.explode_players(raw, ["source_file", "eiLogID"])
-            .filter(F.col("eiLogID").isNotNull() & F.col("p.name").isNotNull()))
-    # source_file is unique in the raw table, so grouping by it and its eiLogID gives the same groups
-    # while keeping a fixed-width (hash-aggregated) buffer
-    return kept.groupBy("source_file", "eiLogID").agg(F.count(F.lit(1)).alias("player_rows"))
+    named = F.size(F.filter("players", lambda p: p["name"].isNotNull())).cast("bigint")
+    counted = (raw.filter(F.col("eiLogID").isNotNull()).select("source_file", "eiLogID", named.alias("named"))
+               .filter(F.col("named") > 0))
+    # a log stored twice counts as one file
+    return counted.groupBy("source_file", "eiLogID").agg(F.sum("named").alias("player_rows"))
 
 
 # ---- roll-ups ---------------------------------------------------------------
 
 def player_stats_daily(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the daily per-player table (replacing previous contents); returns it."""
-    return pipeline.store(gold.player_stats_daily(_rows(spark, tables_dir, [])),
+    return pipeline.store(gold.player_stats_daily(_rows(spark, tables_dir)),
                           _warehouse(spark, warehouse), "player_stats_daily")
 
 
 def player_stats_summary(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Build and store the recent-window player summary as of ``as_of`` (default today); returns it."""
-    return pipeline.store(gold.player_stats_summary(_rows(spark, tables_dir, []), as_of),
+    return pipeline.store(gold.player_stats_summary(_rows(spark, tables_dir), as_of),
                           _warehouse(spark, warehouse), "player_stats_summary",
                           {"as_of": str(as_of) if as_of else "today"})
 
 
 def player_lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.player_lifetime_stats(_rows(spark, tables_dir, []))
+    return gold.player_lifetime_stats(_rows(spark, tables_dir))
 
 
 def profession_performance(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the daily per-class table (replacing previous contents); returns it."""
-    return pipeline.store(gold.profession_performance(_rows(spark, tables_dir, [])),
+    return pipeline.store(gold.profession_performance(_rows(spark, tables_dir)),
                           _warehouse(spark, warehouse), "profession_performance")
 
 
 def squad_composition(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the daily per-sub-squad table (replacing previous contents); returns it."""
-    return pipeline.store(gold.squad_composition(_rows(spark, tables_dir, [])),
+    # stored, because counts and means are each taken from them
+    rows = stored(_rows(spark, tables_dir, "encounter_date", "squad_group", "player_name", "primary_role",
+                        "encounter_id", "dps", "damage_dealt", "deaths", "stability_uptime", "quickness_uptime",
+                        "cleanses_per_minute"), "squad-rows")
+    return pipeline.store(gold.squad_composition(rows),
                           _warehouse(spark, warehouse), "squad_composition")
 
 
 def squad_role_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.squad_role_counts(_rows(spark, tables_dir, []))
+    rows = _rows(spark, tables_dir, "encounter_date", "squad_group", "player_name", "primary_role")
+    return gold.squad_role_counts(rows)
 
 
 def encounter_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Build and store the per-encounter table (replacing previous contents); returns it."""
-    return pipeline.store(gold.encounter_summary(_rows(spark, tables_dir, [])),
+    return pipeline.store(gold.encounter_summary(_rows(spark, tables_dir)),
                           _warehouse(spark, warehouse), "encounter_summary")
 
 
 def daily_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.daily_tiers(_rows(spark, tables_dir, []))
+    return gold.daily_tiers(_rows(spark, tables_dir, "encounter_date", "player_name", "profession", "dps", "deaths"))
 
 
 def encounter_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold.encounter_ratings(_rows(spark, tables_dir, []))
+    rows = _rows(spark, tables_dir, "encounter_id", "dps", "deaths", "stability_uptime", "quickness_uptime")
+    return gold.encounter_ratings(rows)
 
 
 def recent_window_filter(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Player rows per date inside the recent window ending at ``as_of`` (default today)."""
-    return gold.recent_window_counts(_rows(spark, tables_dir, []), as_of)
+    return gold.recent_window_counts(_rows(spark, tables_dir, "encounter_date"), as_of)
 
 
 # ---- raw-table reports ----------------------------------------------------------
@@ -254,56 +264,63 @@ def _specs(spark, tables_dir):
 
 
 def name_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.name_collision_report(_rows(spark, tables_dir, []))
+    return players.name_collision_report(_rows(spark, tables_dir, "player_name", "player_account"))
 
 
 def daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.daily_active_players(_rows(spark, tables_dir, []))
+    rows = _rows(spark, tables_dir, "encounter_date", "player_name", "player_account", "encounter_id")
+    return players.daily_active_players(rows)
 
 
 def player_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.player_retention_weekly(_rows(spark, tables_dir, []))
+    return players.player_retention_weekly(_rows(spark, tables_dir, "encounter_date", "player_name"))
 
 
 def top_players_per_profession_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.top_players_per_profession_daily(gold.player_stats_daily(_rows(spark, tables_dir, [])))
+    rows = _rows(spark, tables_dir, "encounter_date", "player_name", "profession", "dps")
+    return players.top_players_per_profession_daily(gold.daily_dps(rows))
 
 
 def player_daily_dps_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.player_daily_dps_change(gold.player_stats_daily(_rows(spark, tables_dir, [])))
+    rows = _rows(spark, tables_dir, "encounter_date", "player_name", "profession", "dps")
+    return players.player_daily_dps_change(gold.daily_dps(rows))
 
 
 def player_class_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a player's main class changes from their previous active day."""
-    return players.player_class_switches(_rows(spark, tables_dir, []))
+    return players.player_class_switches(_rows(spark, tables_dir, "encounter_date", "player_name", "profession"))
 
 
 def boon_coverage_by_squad(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.boon_coverage_by_squad(_rows(spark, tables_dir, []))
+    rows = _rows(spark, tables_dir, "encounter_id", "squad_group", *_boon_columns("uptime"))
+    return players.boon_coverage_by_squad(rows)
 
 
 def profession_mix_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.profession_mix_pivot(_rows(spark, tables_dir, []), _specs(spark, tables_dir))
+    rows = _rows(spark, tables_dir, "encounter_date", "profession")
+    return players.profession_mix_pivot(rows, _specs(spark, tables_dir))
 
 
 def class_base_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.class_base_performance(_rows(spark, tables_dir, []), _specs(spark, tables_dir))
+    rows = _rows(spark, tables_dir, "encounter_date", "profession", "player_name", "dps")
+    return players.class_base_performance(rows, _specs(spark, tables_dir))
 
 
 def role_profession_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.role_profession_cube(_rows(spark, tables_dir, []))
+    return players.role_profession_cube(_rows(spark, tables_dir, "profession", "primary_role"))
 
 
 def dps_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.dps_outliers(_rows(spark, tables_dir, []))
+    return players.dps_outliers(_rows(spark, tables_dir, "encounter_id", "player_name", "profession", "dps"))
 
 
 def support_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.support_impact(_rows(spark, tables_dir, []))
+    return players.support_impact(_rows(spark, tables_dir, "encounter_id", "player_name", "primary_role", "deaths"))
 
 
 def top_boon_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.top_boon_providers(_rows(spark, tables_dir, []))
+    rows = _rows(spark, tables_dir, "encounter_date", "player_name", *_boon_columns("generation"))
+    return players.top_boon_providers(rows)
 
 
 # ---- parser runs and uploads ------------------------------------------------------
@@ -336,47 +353,48 @@ def upload_log_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_dps_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.player_dps_trend(_rows(spark, tables_dir, []))
+    return players.player_dps_trend(_rows(spark, tables_dir, "player_name", "encounter_id", "encounter_time", "dps"))
 
 
 def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.player_sessions(_rows(spark, tables_dir, []))
+    return players.player_sessions(_rows(spark, tables_dir, "player_name", "encounter_time"))
 
 
 def rolling_player_summary_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return players.rolling_player_summary_by_day(_rows(spark, tables_dir, []))
+    rows = _rows(spark, tables_dir, "encounter_date", "encounter_id", "player_name", "profession", "dps", "damage_dealt")
+    return players.rolling_player_summary_by_day(rows)
 
 
 # ---- co-play graph ------------------------------------------------------------------
 
 def player_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.player_pairs(_rows(spark, tables_dir, []))
+    return graph.player_pairs(_rows(spark, tables_dir, "encounter_id", "player_name"))
 
 
 def player_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.connected_components(graph.player_pairs(_rows(spark, tables_dir, [])))
+    return graph.connected_components(graph.player_pairs(_rows(spark, tables_dir, "encounter_id", "player_name")))
 
 
 def coplay_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.weighted_pagerank(graph.player_pairs(_rows(spark, tables_dir, [])))
+    return graph.weighted_pagerank(graph.player_pairs(_rows(spark, tables_dir, "encounter_id", "player_name")))
 
 
 # ---- approximate views and samples -----------------------------------------------------
 
 def approx_daily_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_daily_distinct_players(_rows(spark, tables_dir, []))
+    return approximate.approx_daily_distinct_players(_rows(spark, tables_dir, "encounter_date", "player_name"))
 
 
 def approx_dps_quantiles_by_profession(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_dps_quantiles_by_profession(_rows(spark, tables_dir, []))
+    return approximate.approx_dps_quantiles_by_profession(_rows(spark, tables_dir, "profession", "dps"))
 
 
 def approx_heavy_hitter_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_heavy_hitter_players(_rows(spark, tables_dir, []))
+    return approximate.approx_heavy_hitter_players(_rows(spark, tables_dir, "player_name"))
 
 
 def sampled_encounter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.sampled_encounter_audit(_rows(spark, tables_dir, []))
+    return approximate.sampled_encounter_audit(_rows(spark, tables_dir, "encounter_id"))
 
 
 # ---- landed documents ---------------------------------------------------------------------
@@ -396,35 +414,40 @@ def raw_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all_tables(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Build the player-encounter table and the five roll-ups; row count per table.
 
-    ``warehouse`` defaults to a new folder below the shared checkpoint folder.
+    Each table replaces its previous contents.
     """
-    warehouse = warehouse or new_work_dir(spark, "warehouse")
-    return pipeline.refresh_all(read_raw_for_players(spark, tables_dir), warehouse, as_of)
+    return pipeline.refresh_all(read_raw_for_players(spark, tables_dir), _warehouse(spark, warehouse), as_of)
 
 
 def export_served_gold(spark: SparkSession, tables_dir: str, as_of=None, folder: str | None = None) -> DataFrame:
-    """Build the tables and export the three served JSON array documents; elements per document."""
-    base = folder or new_work_dir(spark, "served")
-    warehouse = f"{base}/warehouse"
-    pipeline.refresh_all(read_raw_for_players(spark, tables_dir), warehouse, as_of)
-    return served.export_served(spark, warehouse, f"{base}/documents")
+    """Build the tables and export the three served JSON array documents; elements per document.
+
+    Tables and documents lie below ``folder`` (default: the warehouse) under fixed names and replace the earlier ones.
+    """
+    base = _warehouse(spark, folder)
+    pipeline.refresh_all(read_raw_for_players(spark, tables_dir), base, as_of)
+    return served.export_served(spark, base, f"{base}/served_documents")
 
 
 def leaderboard_view(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """People-facing leaderboard from the recent-window summary, in served order."""
-    return served.leaderboard(gold.player_stats_summary(_rows(spark, tables_dir, []), as_of))
+    return served.leaderboard(gold.player_stats_summary(_rows(spark, tables_dir), as_of))
 
 
 # ---- models ----------------------------------------------------------------------------------
 
 def fight_outcome_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Win probability of each later fight from a model trained on earlier fights (model stored)."""
+    """Win probability of each later fight from a model trained on earlier fights.
+
+    The model is stored at ``model_path`` (default: ``fight_outcome_model`` in the warehouse), replacing the last one.
+    """
     raw = _raw(spark, tables_dir, ["account", "name", "profession", "group", "buffUptimes", "defenses",
                                    "dpsAll", "dpsTargets"],
                ["source_file", "file_modified", "eiLogID", "timeStartStd", "durationMS", "success"])
-    return learning.fight_outcome_model(raw, model_path)
+    return learning.fight_outcome_model(raw, model_path or f"{_warehouse(spark, None)}/fight_outcome_model")
 
 
 def player_build_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build archetypes: k-means clusters of per-player, per-class average role metrics."""
-    return learning.player_build_clusters(_rows(spark, tables_dir, []))
+    return learning.player_build_clusters(
+        _rows(spark, tables_dir, "player_name", "profession", *learning.BUILD_METRICS))

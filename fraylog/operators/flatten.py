@@ -14,6 +14,7 @@ from fraylog.functions import nested, timeparse
 from fraylog.functions.numeric import safe_ratio
 from fraylog.functions.rules import BUILD_TYPE, PRIMARY_ROLE, ROW_SURVIVABILITY
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, enforce
+from fraylog.schema import PLAYER
 
 # Boons tracked per player: output name prefix and the parser's buff id.
 TRACKED_BOONS = (
@@ -37,8 +38,25 @@ PLAYER_ENCOUNTER_COLUMNS = [
     "primary_role", "build_type", "survivability_tier",
 ]
 
-# Raw columns carried next to each player row for lineage.
-LINEAGE_COLUMNS = ["source_file", "player_index"]
+# Parser field of a player -> the table columns made from it.
+FIELD_COLUMNS = {
+    "account": {"player_account"},
+    "name": {"player_name"},
+    "profession": {"profession"},
+    "group": {"squad_group"},
+    "buffUptimes": {f"{name}_{kind}" for name, _ in TRACKED_BOONS for kind in ("uptime", "generation")}
+    | {"primary_role"},
+    "defenses": {"conditions_cleansed", "cleanses_per_minute", "damage_prevented", "downs", "deaths", "damage_taken",
+                 "survival_ratio", "primary_role", "survivability_tier"},
+    "dpsAll": {"damage_dealt", "power_damage", "condi_damage", "dps", "breakbar_damage", "cc_seconds", "cleave_pct",
+               "power_damage_pct", "condi_damage_pct", "survival_ratio", "primary_role", "build_type"},
+    "dpsTargets": {"target_damage", "cleave_pct", "primary_role"},
+}
+
+
+def player_fields(columns: list[str]) -> list[str]:
+    """Parser fields of a player that ``columns`` are made from; the name is always one, as rows without it go."""
+    return [field for field, made in FIELD_COLUMNS.items() if field == "name" or not made.isdisjoint(columns)]
 
 
 def explode_players(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -77,9 +95,14 @@ def _log_level(raw: DataFrame, carry: list[str]) -> DataFrame:
 
 
 def _bound(exploded: DataFrame, carry: list[str]) -> DataFrame:
-    """Stage 1: bind each nested struct once (one filter per boon id)."""
+    """Stage 1: bind each nested struct once (one filter per boon id); fields that were not read are NULL."""
+    read = exploded.schema["p"].dataType.names
+
+    def field(name: str) -> Column:
+        return F.col(f"p.{name}") if name in read else F.lit(None).cast(PLAYER[name].dataType)
+
     boon_structs = [
-        nested.first(nested.first_with_key(F.col("p.buffUptimes"), "id", buff_id)["buffData"]).alias(f"_b_{name}")
+        nested.first(nested.first_with_key(field("buffUptimes"), "id", buff_id)["buffData"]).alias(f"_b_{name}")
         for name, buff_id in TRACKED_BOONS
     ]
     return exploded.select(
@@ -87,14 +110,14 @@ def _bound(exploded: DataFrame, carry: list[str]) -> DataFrame:
         F.col("player_index").cast("int").alias("player_index"),
         F.col("eiLogID").alias("encounter_id"),
         "encounter_date", "encounter_time", "encounter_duration_minutes", "_seconds",
-        F.col("p.account").alias("player_account"),
-        F.col("p.name").alias("player_name"),
-        F.col("p.profession").alias("profession"),
-        F.col("p.group").alias("squad_group"),
+        field("account").alias("player_account"),
+        field("name").alias("player_name"),
+        field("profession").alias("profession"),
+        field("group").alias("squad_group"),
         *boon_structs,
-        nested.first(F.col("p.defenses")).alias("_d"),
-        nested.first(F.col("p.dpsAll")).alias("_a"),
-        nested.first_of_first(F.col("p.dpsTargets"))["damage"].alias("target_damage"),
+        nested.first(field("defenses")).alias("_d"),
+        nested.first(field("dpsAll")).alias("_a"),
+        nested.first_of_first(field("dpsTargets"))["damage"].alias("target_damage"),
     )
 
 

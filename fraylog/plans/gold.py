@@ -220,11 +220,16 @@ def encounter_summary(rows: DataFrame) -> DataFrame:
     return ENCOUNTER_SUMMARY.apply(rows)
 
 
+def daily_dps(rows: DataFrame) -> DataFrame:
+    """Rounded mean DPS of each player-day and class, as in the daily table."""
+    return rows.groupBy(*PLAYER_STATS_DAILY.keys).agg(mean("dps", 0, "avg_dps"))
+
+
 def daily_tiers(rows: DataFrame) -> DataFrame:
-    """Tiers of each player-day (unused aggregates are pruned by the optimizer)."""
-    return player_stats_daily(rows).select(
-        "encounter_date", "player_name", "profession", "avg_dps", "avg_deaths_per_encounter",
-        "performance_tier", "survivability_tier")
+    """Tiers of each player-day and class, as in the daily table."""
+    means = rows.groupBy(*PLAYER_STATS_DAILY.keys).agg(
+        mean("dps", 0, "avg_dps"), mean("deaths", 2, "avg_deaths_per_encounter"))
+    return means.select("*", PERFORMANCE_TIER.column(), DAILY_SURVIVABILITY.column())
 
 
 def encounter_ratings(rows: DataFrame) -> DataFrame:

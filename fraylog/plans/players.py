@@ -9,7 +9,7 @@ from fraylog.functions.numeric import mean_half_up, rounded_ratio
 from fraylog.operators.flatten import TRACKED_BOONS
 from fraylog.operators.joins import broadcast_if_small
 from fraylog.operators.rollup import mean
-from fraylog.session import new_work_dir
+from fraylog.session import stored
 
 
 def name_collision_report(rows: DataFrame) -> DataFrame:
@@ -150,14 +150,15 @@ OUTLIER_SIGMAS = 3.0
 def dps_outliers(rows: DataFrame) -> DataFrame:
     """Rows whose DPS is three or more sample standard deviations from their class mean.
 
-    The per-class statistics are one row per class; AQE broadcasts them when
-    they are small and shuffles otherwise.
+    The per-class statistics, one row per class, are stored first: the planner
+    then sees how small they are and does not shuffle every row by its class.
     """
     valued = rows.filter(F.col("dps").isNotNull())
     stats = (valued.groupBy("profession").agg(
                 F.avg("dps").alias("mu"), F.stddev_samp("dps").alias("sd"), F.count(F.lit(1)).alias("n"))
              .filter((F.col("n") >= 2) & (F.col("sd") > 0))
              .withColumnRenamed("profession", "class_key"))
+    stats = stored(stats, "class-statistics")
     joined = valued.join(stats, valued["profession"].eqNullSafe(stats["class_key"]))
     z = (F.col("dps") - F.col("mu")) / F.col("sd")
     return (joined.filter(F.abs(z) >= OUTLIER_SIGMAS)
@@ -190,11 +191,6 @@ def top_boon_providers(rows: DataFrame, top: int = 5) -> DataFrame:
     return ranked.filter(F.col("rank") <= top)
 
 
-def encounter_pairs_base(rows: DataFrame) -> DataFrame:
-    """Distinct (encounter, player) memberships."""
-    return rows.select("encounter_id", "player_name").distinct()
-
-
 # ---- order-dependent player views ------------------------------------------------------
 
 # Rows in the DPS moving average: the row itself and the ones before it.
@@ -243,10 +239,8 @@ def rolling_player_summary_by_day(rows: DataFrame, window_days: int = 30) -> Dat
     """
     keys = ["player_name", "profession"]
     # stored, because dates, totals and encounters are each taken from it
-    path = new_work_dir(rows.sparkSession, "player-days") + "/rows"
-    rows.filter(F.col("encounter_date").isNotNull()).select(
-        "encounter_date", "encounter_id", *keys, "dps", "damage_dealt").write.parquet(path)
-    dated = rows.sparkSession.read.parquet(path)
+    dated = stored(rows.filter(F.col("encounter_date").isNotNull()).select(
+        "encounter_date", "encounter_id", *keys, "dps", "damage_dealt"), "player-days")
     as_of_dates = dated.select(F.col("encounter_date").alias("as_of")).distinct()
 
     def fan_out(df: DataFrame, date_col: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that make results independent of the machine: instants are shown in
 # UTC, and ANSI mode stays on (the library uses try_* functions where NULL is
@@ -72,6 +72,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh table in the shared work folder and read back: made once, with its size known."""
+    path = new_work_dir(df.sparkSession, purpose) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Parquet location of a named input table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

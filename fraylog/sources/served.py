@@ -1,7 +1,7 @@
 """Served documents: roll-up tables exported as JSON arrays for the web page, and loaded back.
 
 Rows are sorted and serialised in parallel into ordered part files; the
-document is then assembled by a byte copy of those parts, in order, inside
+document is then joined from whole part files, in order, by a byte copy inside
 the JVM (no row passes through Python or is held in memory).
 """
 
@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraylog.sources.documents import rejection_reason
 from fraylog.streaming.storage import path_exists
 
+# Bytes copied at a time when part files are joined.
+COPY_BUFFER = 1 << 20
+
+
 def served_tables() -> dict[str, tuple[str, list[Column]]]:
     """Served name -> (stored table, array order)."""
     return {
@@ -38,38 +43,31 @@ def export_document(df: DataFrame, order: list[Column], folder: str, name: str)
     """Write ``df`` in ``order`` as one JSON array document ``folder/name.json``; returns its element count."""
     spark = df.sparkSession
     parts_dir = f"{folder}/_parts/{name}"
-    ordered = df.orderBy(*order)
-    lines = ordered.select(F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS).alias("j"))
-    lines.write.mode("overwrite").text(parts_dir)
-    count = spark.read.text(parts_dir).count()
+    # every element brings the comma in front of it, so whole part files can be joined as they are
+    element = F.concat(F.lit(","), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS))
+    df.orderBy(*order).select(element.alias("element")).write.mode("overwrite").text(parts_dir)
     _assemble(spark, parts_dir, f"{folder}/{name}.json")
-    return count
+    return spark.read.text(parts_dir).count()
 
 
 def _assemble(spark: SparkSession, parts_dir: str, target: str) -> None:
-    """Concatenate ordered JSON-lines parts into one array: '[' rows joined by ',' ']'."""
-    jvm = spark.sparkContext._jvm
+    """Join the ordered part files into one array, file by file, by a byte copy inside the JVM."""
+    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
     src, fs = _fs(spark, parts_dir)
-    parts = sorted((s.getPath() for s in fs.listStatus(src) if s.getPath().getName().startswith("part-")),
-                   key=lambda p: p.getName())
+    parts = sorted((s.getPath() for s in fs.listStatus(src)
+                    if s.getPath().getName().startswith("part-") and s.getLen() > 0), key=lambda p: p.getName())
     out_path, out_fs = _fs(spark, target)
     out = out_fs.create(out_path, True)
     try:
         out.write(bytearray(b"["))
-        first = True
-        for part in parts:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(part), "UTF-8"))
+        for i, part in enumerate(parts):
+            read = fs.open(part)
             try:
-                while True:
-                    line = reader.readLine()
-                    if line is None:
-                        break
-                    if not first:
-                        out.write(bytearray(b","))
-                    out.write(bytearray(line.encode("utf-8")))
-                    first = False
+                if i == 0:
+                    read.seek(1)  # no comma before the first element
+                copy(read, out, COPY_BUFFER)
             finally:
-                reader.close()
+                read.close()
         out.write(bytearray(b"]"))
     finally:
         out.close()
@@ -90,9 +88,9 @@ def load_document(spark: SparkSession, folder: str, name: str, schema: T.StructT
     empty = spark.createDataFrame([], schema)
     if not path_exists(spark, path):
         return empty
-    text = spark.read.option("wholetext", True).text(path)
-    value = F.try_parse_json(F.col("value"))
-    ok = text.select((value.isNotNull() & F.schema_of_variant(value).startswith("ARRAY")).alias("ok")).first()
+    text = spark.read.text(path, wholetext=True)
+    value = F.col("value")
+    ok = text.select(((rejection_reason(value) == "not_object") & value.rlike(r"^[ \t\r\n]*\[")).alias("ok")).first()
     if ok is None or not ok["ok"]:
         return empty
     return spark.read.schema(schema).option("multiLine", True).options(**JSON_OPTIONS).json(path)

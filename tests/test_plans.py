@@ -22,6 +22,30 @@ def test_flattening_is_narrow_and_reads_only_needed_leaves(spark, sf_tiny):
         assert unused not in scan
 
 
+def _read_fields(df) -> list[str]:
+    """What each scan of the raw logs decodes."""
+    scans = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [scans.apply(i).schema().simpleString() for i in range(scans.size())]
+
+
+def test_player_jobs_decode_only_what_their_columns_are_made_from(spark, sf_tiny):
+    expected = {
+        jobs.daily_active_players: {"account", "name"},
+        jobs.name_collision_report: {"account", "name"},
+        jobs.recent_window_filter: {"name"},
+        jobs.player_retention_weekly: {"name"},
+        jobs.boon_coverage_by_squad: {"name", "group", "buffUptimes"},
+        jobs.damage_shares: {"name", "dpsAll", "dpsTargets"},
+        jobs.row_survivability: {"name", "defenses"},
+        jobs.top_players_per_profession_daily: {"name", "profession", "dpsAll"},
+    }
+    for job, fields in expected.items():
+        scans = _read_fields(job(spark, sf_tiny))
+        assert scans
+        for scan in scans:
+            assert {f for f in flatten.FIELD_COLUMNS if f"{f}:" in scan} == fields, job.__name__
+
+
 def test_top_k_jobs_limit_each_group_before_the_shuffle(spark, sf_tiny):
     for job in (jobs.top_players_per_profession_daily, jobs.top_boon_providers):
         lines = _plan(job(spark, sf_tiny)).splitlines()
