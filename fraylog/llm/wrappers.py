@@ -1,21 +1,20 @@
 """Main text of web pages, by wrappers inferred for each host.
 
-Pages of one host are written by one template.  Aligning their token streams
-yields it as a union-free regular expression: tokens on every page are fixed,
-tokens on some are optional, neighbouring copies of a group are one repeated
-group, and text that differs is a slot.  Text that a host repeats at the same
-place of many pages belongs to the template, not to the article.
+Pages of one host are written by one template.  Their text blocks are aligned
+by place, the path of containers around them.  Counting the texts of each place
+shows which are fixed and which fill a slot.  Text that a host repeats at the
+same place of many different articles belongs to the template.  The counts are
+rows, so a host of any size is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from html import unescape
+from typing import NamedTuple
 from zlib import crc32
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +33,35 @@ ASIDE_NAMES = re.compile(r"(?:^|[\s_\"'=-])(?:ads?|adverts?|advertisement|banner
 MAIN_TAGS = frozenset(("article", "main"))
 # Tags that contain nothing, or everything.
 NO_CONTAINER = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
-# A text is part of the template if it leads at its place on so many pages and on such a share of the host's pages,
-# while other places vary; pages that are copies of one another thus keep their article.
-TEMPLATE_PAGES = 5
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# A text is part of the template if it stands at its place in so many different articles and in such a share of them.
+TEMPLATE_ARTICLES = 5
 TEMPLATE_SHARE = 0.9
-# Hosts whose wrappers a task holds before it passes them on; parts a host's partial wrappers are merged in first.
-HELD_HOSTS = 2000
-PARTS = 32
+# Pages are copies of one article if the text at their fullest place starts with the same characters.  Where most pages
+# are copies, equal text says nothing about the template: a host needs one article per so many pages.
+START_CHARS = 40
+PAGES_PER_ARTICLE = 4
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
-    """(place, text) of every text block: its open containers, outermost first, and its text on one line."""
-    open_tags: list[str] = []
+class Container(NamedTuple):
+    tag: str
+    names: str  # its class, id and role
+    place: int  # checksum of the path down to it
+
+
+def _checksum(text: str, start: int = 0) -> int:
+    return crc32(text.encode("utf-8", "surrogatepass"), start)
+
+
+def blocks(html: str) -> Iterator[tuple[tuple[Container, ...], str]]:
+    """(open containers, outermost first; text on one line) of every text block."""
+    open_tags: list[Container] = []
     text: list[str] = []
 
     def flush():
         line = " ".join(unescape("".join(text)).split())
         text.clear()
-        return [("/".join(open_tags), line)] if line else []
+        return [(tuple(open_tags), line)] if line else []
 
     for m in TOKENS.finditer(html):
         name = (m[3] or "").lower()
@@ -68,62 +78,46 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             continue
         if m[2]:
             for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth].split(" ")[0] == name:
+                if open_tags[depth].tag == name:
                     del open_tags[depth:]
                     break
         elif not m[4].endswith("/"):
-            if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_tags and open_tags[-1] == name:
+            if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_tags and open_tags[-1].tag == name:
                 open_tags.pop()  # these close themselves before the next of their kind
-            named = " ".join(re.findall(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", m[4], re.I))
-            label = re.sub(r"[\s/\"']+", " ", named).strip()
-            open_tags.append(f"{name} {label}" if label else name)
+            named = [(kind.lower(), value.strip("\"'")) for kind, value in NAMES.findall(m[4])] if m[4] else []
+            above = open_tags[-1].place if open_tags else 0
+            open_tags.append(Container(name, " ".join(value for _, value in named),
+                                       _checksum(f"/{name} {_lasting(named)}", above)))
     yield from flush()
 
 
-def _is_aside(place: str) -> bool:
-    return any(tag.split(" ")[0] in ASIDE_TAGS or " " in tag and ASIDE_NAMES.search(tag[tag.index(" "):])
-               for tag in place.split("/"))
+def _lasting(named: list[tuple[str, str]]) -> str:
+    return " ".join(value for _, value in named)
 
 
-def _in_main(place: str) -> bool:
-    return any(tag.split(" ")[0] in MAIN_TAGS or "role main" in tag for tag in place.split("/"))
+def _is_aside(containers: tuple[Container, ...]) -> bool:
+    return any(c.tag in ASIDE_TAGS or c.names and ASIDE_NAMES.search(c.names) for c in containers)
 
 
-def page_tokens(html: str) -> list[tuple[str, int, int, int]]:
-    """The page as wrapper tokens (place, text checksum, pages, pages with this text), repeated groups made one."""
-    tokens: list[tuple[str, int, int, int]] = []
-    for place, text in blocks(html):
-        if tokens and tokens[-1][0] == place:
-            tokens[-1] = (place, 0, 1, 0)  # a repeated group: its texts are slots
-        else:
-            tokens.append((place, crc32(text.encode("utf-8", "surrogatepass")), 1, 1))
-    return tokens
-
-
-def align(wrapper: list, other: list) -> list:
-    """One wrapper for the pages of both: equal places meet, others become optional, differing texts become slots."""
-    places = [t[0] for t in wrapper], [t[0] for t in other]
-    joined = []
-    for kind, a, b, c, d in SequenceMatcher(None, *places, autojunk=False).get_opcodes():
-        if kind != "equal":
-            joined += wrapper[a:b] + other[c:d]
-            continue
-        for (place, text, n, same), (_, text2, n2, same2) in zip(wrapper[a:b], other[c:d]):
-            if text == text2:
-                joined.append((place, text, n + n2, same + same2))
-            else:
-                # majority vote: the text seen more often stays, by its lead over the other
-                lead, kept = max((same, text), (same2, text2))
-                joined.append((place, kept, n + n2, lead - min(same, same2)))
-    return joined
+def _in_main(containers: tuple[Container, ...]) -> bool:
+    return any(c.tag in MAIN_TAGS or c.names and "main" in c.names.split() for c in containers)
 
 
-def _to_columns(wrappers: dict) -> dict:
-    return {"host": list(wrappers), "wrapper": [[{"place": p, "text": t, "pages": n, "same": s} for p, t, n, s in w]
-                                                for w in wrappers.values()]}
+def _token(containers: tuple[Container, ...], text: str) -> tuple[int, int]:
+    return containers[-1].place if containers else 0, _checksum(text)
 
 
-WRAPPER = "array<struct<place:string,text:long,pages:long,same:long>>"
+def page_tokens(html: str) -> tuple[int, set[tuple[int, int]]]:
+    """Checksum of how the page's article starts, and the (place, text checksum) of each of its blocks."""
+    tokens = set()
+    at_place: dict[int, list[str]] = {}
+    for containers, text in blocks(html):
+        if not _is_aside(containers):
+            token = _token(containers, text)
+            tokens.add(token)
+            at_place.setdefault(token[0], []).append(text)
+    fullest = max(at_place.values(), key=lambda texts: sum(map(len, texts)), default=[])
+    return _checksum(" ".join(fullest)[:START_CHARS]), tokens
 
 
 def host_of(url_col: str):
@@ -131,52 +125,47 @@ def host_of(url_col: str):
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, wrapper) inferred from every page.
+    """(host, place, text, articles, n_pages, whole): in how many articles and pages of a host a text stands at a place.
 
-    Each task aligns its own pages; partial wrappers are then merged per host
-    in two steps, so a host with most of the pages is no single task's work.
+    ``host`` is the host's hash.  The row with ``whole`` counts all articles and pages of the host.
     """
-    kind = pa.list_(pa.struct([("place", pa.string()), ("text", pa.int64()), ("pages", pa.int64()),
-                               ("same", pa.int64())]))
-
-    def batch_of(wrappers: dict) -> pa.RecordBatch:
-        columns = _to_columns(wrappers)
-        return pa.RecordBatch.from_arrays([pa.array(columns["host"], pa.string()), pa.array(columns["wrapper"], kind)],
-                                          ["host", "wrapper"])
-
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {}
-        for batch in batches:
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                tokens = page_tokens(html or "")
-                held[host] = align(held[host], tokens) if host in held else tokens
-            if len(held) > HELD_HOSTS:
-                yield batch_of(held)
-                held = {}
-        yield batch_of(held)
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        merged = None
-        for wrapper in rows["wrapper"]:
-            tokens = [(t["place"], t["text"], t["pages"], t["same"]) for t in wrapper]
-            merged = tokens if merged is None else align(merged, tokens)
-        return pd.DataFrame(_to_columns({rows["host"].iloc[0]: merged}))
-
-    partial = pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html")).mapInArrow(
-        of_task, f"host string, wrapper {WRAPPER}")
-    parted = partial.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)))
-    schema = f"host string, wrapper {WRAPPER}"
-    return (parted.groupBy("host", "part").applyInPandas(merge, schema)
-            .groupBy("host").applyInPandas(merge, schema))
-
-
-def main_text(html: str, template: set[tuple[str, int]]) -> str:
+    kind = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.int64())]))
+
+    @F.arrow_udf("struct<start:long,tokens:array<struct<place:long,text:long>>>")
+    def tokens_of(html: pa.Array) -> pa.Array:
+        starts, tokens = [], []
+        for h in html.to_pylist():
+            start, found = page_tokens(h or "")
+            starts.append(start)
+            tokens.append([{"place": -1, "text": -1}, *({"place": p, "text": t} for p, t in found)])
+        return pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(tokens, kind)], ["start", "tokens"])
+
+    rows = (pages.select(F.xxhash64(host_of(url_col)).alias("host"), tokens_of(html_col).alias("made"))
+            .select("host", "made.start", F.explode("made.tokens").alias("token"))
+            .select("host", "start", "token.place", "token.text"))
+    # a text that all pages of a host share is counted per article first, so that no task gets all its rows
+    return (rows.groupBy("host", "place", "text", "start").agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy("host", "place", "text")
+            .agg(F.count(F.lit(1)).alias("articles"), F.sum("copies").alias("n_pages"),
+                 F.max(F.col("place") < 0).alias("whole")))
+
+
+def template_texts(wrappers: DataFrame) -> DataFrame:
+    """(of_host, template): the (place, text checksum) of the texts that each host's template writes."""
+    hosts = (wrappers.filter("whole").filter(F.col("articles") * PAGES_PER_ARTICLE >= F.col("n_pages"))
+             .select(F.col("host").alias("of_host"), F.col("articles").alias("all_articles")))
+    often = wrappers.filter(~F.col("whole") & (F.col("articles") >= TEMPLATE_ARTICLES) & (F.col("n_pages") > 0))
+    return (often.join(hosts, F.col("host") == F.col("of_host"))
+            .filter(F.col("articles") >= TEMPLATE_SHARE * F.col("all_articles"))
+            .groupBy("of_host").agg(F.collect_list(F.struct("place", "text")).alias("template")))
+
+
+def main_text(html: str, template: set[tuple[int, int]]) -> str:
     """Blocks of the article, one per line, without the host's template text."""
-    found = [(place, text) for place, text in blocks(html) if not _is_aside(place)]
-    if any(_in_main(place) for place, _ in found):
-        found = [(place, text) for place, text in found if _in_main(place)]
-    return "\n".join(text for place, text in found
-                     if not template or (place, crc32(text.encode("utf-8", "surrogatepass"))) not in template)
+    found = [(containers, text) for containers, text in blocks(html) if not _is_aside(containers)]
+    if any(_in_main(containers) for containers, _ in found):
+        found = [(containers, text) for containers, text in found if _in_main(containers)]
+    return "\n".join(text for containers, text in found if not template or _token(containers, text) not in template)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -184,11 +173,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     NULL and empty pages have no text.  Pages without a host share a wrapper.
     """
-    varies = F.exists("wrapper", lambda t: 2 * t["same"] < t["pages"])
-    texts = F.filter("wrapper", lambda t: varies & (t["same"] >= TEMPLATE_PAGES)
-                     & (t["same"] >= TEMPLATE_SHARE * t["pages"]))
-    templates = infer_wrappers(pages, url_col, html_col).select(F.col("host").alias("of_host"), F.transform(
-        texts, lambda t: F.struct(t["place"].alias("place"), t["text"].alias("text"))).alias("template"))
+    templates = template_texts(infer_wrappers(pages, url_col, html_col))
 
     @F.arrow_udf("string")
     def extracted(html: pa.Array, template: pa.Array) -> pa.Array:
@@ -196,6 +181,6 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                          for h, known in zip(html.to_pylist(), template.to_pylist())], pa.string())
 
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                        host_of(url_col).alias("host"))
+                        F.xxhash64(host_of(url_col)).alias("host"))
     return (rows.join(templates, F.col("host") == F.col("of_host"), "left")
             .select("page_id", "url", extracted("html", "template").alias("text")))

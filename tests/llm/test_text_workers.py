@@ -205,11 +205,30 @@ def test_page_text(spark):
     assert (got[90], got[91], got[92], got[93]) == ("", "", "just text < 5", "a")
 
 
-def test_alignment_finds_optional_groups_and_slots():
-    a = wrappers.page_tokens("<main><h1>A</h1><p>x</p><p>y</p><h2>Same</h2></main>")
-    b = wrappers.page_tokens("<main><h1>B</h1><ul><li>n</li></ul><p>z</p><h2>Same</h2></main>")
-    joined = {place: (pages, same) for place, _, pages, same in wrappers.align(a, b)}
-    assert joined == {"main/h1": (2, 0), "main/ul/li": (1, 1), "main/p": (2, 1), "main/h2": (2, 2)}
+def texts_of(spark, pages: list[str], host: str = "h.example") -> list[str]:
+    """Text of each page, all on one host."""
+    table = spark.createDataFrame([(i, f"https://{host}/{i}", html) for i, html in enumerate(pages)],
+                                  "page_id long, url string, html string").repartition(3)
+    return [r["text"] for r in sorted(wrappers.extract_text(table).collect())]
+
+
+def test_wrapper_counts_fixed_and_optional_texts_and_slots(spark):
+    a = "<main><h1>A</h1><p>x one</p><p>y</p><h2>Same</h2></main>"
+    b = "<main><h1>B</h1><ul><li>n</li></ul><p>z two</p><h2>Same</h2></main>"
+    table = spark.createDataFrame([(1, "//h/1", a), (2, "//h/2", b)], "page_id long, url string, html string")
+    counts = {(r["place"], r["text"]): (r["articles"], r["n_pages"]) for r in wrappers.infer_wrappers(table).collect()}
+    tokens = {text: wrappers._token(containers, text) for html in (a, b) for containers, text in wrappers.blocks(html)}
+    assert {text: counts.pop(token) for text, token in tokens.items()} == {
+        "A": (1, 1), "B": (1, 1), "x one": (1, 1), "y": (1, 1), "z two": (1, 1), "n": (1, 1), "Same": (2, 2)}
+    assert tokens["A"][0] == tokens["B"][0] and tokens["x one"][0] == tokens["y"][0] == tokens["z two"][0]
+    assert list(counts.values()) == [(2, 2)]
+
+
+def test_copied_pages_keep_their_article(spark):
+    copy = "<body><ul><li>Home</li><li>News</li></ul><article><h1>Copied</h1><p>The only paragraph.</p></article></body>"
+    other = "<body><ul><li>Home</li><li>News</li></ul><article><h1>Other</h1><p>Another text.</p></article></body>"
+    got = texts_of(spark, [copy] * 30 + [other])
+    assert got == ["Copied\nThe only paragraph."] * 30 + ["Other\nAnother text."]
 
 
 def test_empty_tables(spark, text_table, tokenizer_dir):
