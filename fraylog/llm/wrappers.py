@@ -41,6 +41,8 @@ TEMPLATE_SHARE = 0.9
 # are copies, equal text says nothing about the template: a host needs one article per so many pages.
 START_CHARS = 40
 PAGES_PER_ARTICLE = 4
+# Parts that the pages of each host are dealt to when they meet its template.
+PARTS = 64
 
 
 class Container(NamedTuple):
@@ -92,7 +94,9 @@ def blocks(html: str) -> Iterator[tuple[tuple[Container, ...], str]]:
 
 
 def _lasting(named: list[tuple[str, str]]) -> str:
-    return " ".join(value for _, value in named)
+    """What names a container on all pages of a host: not its id, nor class words with numbers, such as post-123."""
+    return " ".join(word for kind, value in named if kind != "id" for word in value.split()
+                    if not any(c.isdigit() for c in word))
 
 
 def _is_aside(containers: tuple[Container, ...]) -> bool:
@@ -154,6 +158,7 @@ def template_texts(wrappers: DataFrame) -> DataFrame:
     """(of_host, template): the (place, text checksum) of the texts that each host's template writes."""
     hosts = (wrappers.filter("whole").filter(F.col("articles") * PAGES_PER_ARTICLE >= F.col("n_pages"))
              .select(F.col("host").alias("of_host"), F.col("articles").alias("all_articles")))
+    # n_pages is read here too: both sides of the join then need the same counts, which Spark makes once
     often = wrappers.filter(~F.col("whole") & (F.col("articles") >= TEMPLATE_ARTICLES) & (F.col("n_pages") > 0))
     return (often.join(hosts, F.col("host") == F.col("of_host"))
             .filter(F.col("articles") >= TEMPLATE_SHARE * F.col("all_articles"))
@@ -181,6 +186,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                          for h, known in zip(html.to_pylist(), template.to_pylist())], pa.string())
 
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                        F.xxhash64(host_of(url_col)).alias("host"))
-    return (rows.join(templates, F.col("host") == F.col("of_host"), "left")
+                        F.xxhash64(host_of(url_col)).alias("host"),
+                        F.pmod(F.xxhash64(id_col, url_col), F.lit(PARTS)).alias("part"))
+    dealt = templates.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return (rows.join(dealt, (F.col("host") == F.col("of_host")) & (F.col("part") == F.col("of_part")), "left")
             .select("page_id", "url", extracted("html", "template").alias("text")))

@@ -231,6 +231,12 @@ def test_copied_pages_keep_their_article(spark):
     assert got == ["Copied\nThe only paragraph."] * 30 + ["Other\nAnother text."]
 
 
+def test_places_align_although_ids_differ_per_page():
+    page = '<article id="post-{0}" class="post-{0} entry"><p>Text {0}</p><div id="x{0}">Same</div></article>'
+    first, second = (wrappers.page_tokens(page.format(i))[1] for i in (17, 18))
+    assert {place for place, _ in first} == {place for place, _ in second} and len(first & second) == 1
+
+
 def test_empty_tables(spark, text_table, tokenizer_dir):
     none = text_table.filter("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
