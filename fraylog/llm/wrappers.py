@@ -10,6 +10,7 @@ rows, so a host of any size is spread over many tasks.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -25,8 +26,8 @@ TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|tit
 # Tags that shape text within a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
-# Containers that are never the article, and words in a class, id or role that say so.
-ASIDE_TAGS = frozenset("nav header footer aside form button select menu dialog iframe".split())
+# Containers that are never the article, and words in a class, id or role that say so unless the article lies within.
+ASIDE_TAGS = frozenset("nav header footer aside button select menu dialog iframe".split())
 ASIDE_NAMES = re.compile(r"(?:^|[\s_\"'=-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|"
                          r"contentinfo|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|"
                          r"related|replies|search|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_\"'-])", re.I)
@@ -99,8 +100,29 @@ def _lasting(named: list[tuple[str, str]]) -> str:
                     if not any(c.isdigit() for c in word))
 
 
-def _is_aside(containers: tuple[Container, ...]) -> bool:
-    return any(c.tag in ASIDE_TAGS or c.names and ASIDE_NAMES.search(c.names) for c in containers)
+def without_asides(found: list[tuple[tuple[Container, ...], str]]) -> list[tuple[tuple[Container, ...], str]]:
+    """The blocks outside menus, comments, forms and the like.
+
+    A form or a container with such a name may also lie around the article.  It
+    then holds the page's title, if there is one, and most of the text.
+    """
+    found = [block for block in found if not any(c.tag in ASIDE_TAGS for c in block[0])]
+    named = {c for c in {c for containers, _ in found for c in containers}
+             if c.tag == "form" or c.names and ASIDE_NAMES.search(c.names)}
+    if not named:
+        return found
+    tags = {c.tag for containers, _ in found for c in containers}
+    title = next((tag for tag in ("h1", "h2") if tag in tags), None)
+    around = {c for containers, _ in found for c in named.intersection(containers[:-1])
+              if title is None or any(inner.tag == title for inner in containers)}
+    found = [block for block in found if around.issuperset(named.intersection(block[0]))]
+    size: Counter = Counter()
+    for containers, text in found:
+        for c in around.intersection(containers):
+            size[c] += len(text)
+    total = sum(len(text) for _, text in found)
+    beside = {c for c in around if 2 * size[c] <= total}
+    return [block for block in found if not beside.intersection(block[0])]
 
 
 def _in_main(containers: tuple[Container, ...]) -> bool:
@@ -113,15 +135,12 @@ def _token(containers: tuple[Container, ...], text: str) -> tuple[int, int]:
 
 def page_tokens(html: str) -> tuple[int, set[tuple[int, int]]]:
     """Checksum of how the page's article starts, and the (place, text checksum) of each of its blocks."""
-    tokens = set()
+    found = list(blocks(html))
     at_place: dict[int, list[str]] = {}
-    for containers, text in blocks(html):
-        if not _is_aside(containers):
-            token = _token(containers, text)
-            tokens.add(token)
-            at_place.setdefault(token[0], []).append(text)
+    for containers, text in without_asides(found):
+        at_place.setdefault(containers[-1].place if containers else 0, []).append(text)
     fullest = max(at_place.values(), key=lambda texts: sum(map(len, texts)), default=[])
-    return _checksum(" ".join(fullest)[:START_CHARS]), tokens
+    return _checksum(" ".join(fullest)[:START_CHARS]), {_token(*block) for block in found}
 
 
 def host_of(url_col: str):
@@ -167,7 +186,7 @@ def template_texts(wrappers: DataFrame) -> DataFrame:
 
 def main_text(html: str, template: set[tuple[int, int]]) -> str:
     """Blocks of the article, one per line, without the host's template text."""
-    found = [(containers, text) for containers, text in blocks(html) if not _is_aside(containers)]
+    found = without_asides(list(blocks(html)))
     if any(_in_main(containers) for containers, _ in found):
         found = [(containers, text) for containers, text in found if _in_main(containers)]
     return "\n".join(text for containers, text in found if not template or _token(containers, text) not in template)

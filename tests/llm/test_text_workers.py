@@ -237,6 +237,17 @@ def test_places_align_although_ids_differ_per_page():
     assert {place for place, _ in first} == {place for place, _ in second} and len(first & second) == 1
 
 
+@pytest.mark.parametrize("around", ['<form id="aspnetForm">{}</form>', '<div class="layout has-sidebar">{}</div>',
+                                    '<article class="post comments-open">{}</article>'])
+def test_names_of_containers_around_the_article_do_not_drop_it(around):
+    article = "<h1>Title</h1><p>The first paragraph of the article.</p><p>The second one.</p>"
+    beside = '<div class="sidebar"><p>Other pages</p></div><section id="comments"><p>{}</p></section>'.format("Nice. " * 30)
+    expected = "Title\nThe first paragraph of the article.\nThe second one."
+    assert wrappers.main_text(around.format(article + beside), set()) == expected
+    assert wrappers.main_text(around.format(article) + beside, set()) == expected
+    assert wrappers.main_text(around.format("<p>No title here.</p>"), set()) == "No title here."
+
+
 def test_empty_tables(spark, text_table, tokenizer_dir):
     none = text_table.filter("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
