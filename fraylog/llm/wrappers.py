@@ -185,11 +185,15 @@ def template_texts(wrappers: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, template: set[tuple[int, int]]) -> str:
-    """Blocks of the article, one per line, without the host's template text."""
-    found = without_asides(list(blocks(html)))
-    if any(_in_main(containers) for containers, _ in found):
-        found = [(containers, text) for containers, text in found if _in_main(containers)]
-    return "\n".join(text for containers, text in found if not template or _token(containers, text) not in template)
+    """Blocks of the article, one per line: what fills the template's slots, except asides.
+
+    Where article or main elements hold most of that text, the rest is left out.
+    """
+    found = without_asides([block for block in blocks(html) if _token(*block) not in template])
+    main = [block for block in found if _in_main(block[0])]
+    if 2 * sum(len(text) for _, text in main) >= sum(len(text) for _, text in found):
+        found = main
+    return "\n".join(text for _, text in found)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -248,6 +248,14 @@ def test_names_of_containers_around_the_article_do_not_drop_it(around):
     assert wrappers.main_text(around.format("<p>No title here.</p>"), set()) == "No title here."
 
 
+def test_constant_lists_are_dropped_and_slots_kept_whatever_their_names(spark):
+    # invented pages without an article element around the text; teasers are articles here
+    page = ("<div class='box'><ul><li>Home</li><li>News</li><li>About us</li></ul></div><div class='text'><h1>Title {0}</h1>"
+            "<p>{0} is what this page tells about.</p><p>And {0} again.</p></div><article>See {0}</article>")
+    got = texts_of(spark, [page.format(i) for i in range(8)])
+    assert got == [f"Title {i}\n{i} is what this page tells about.\nAnd {i} again.\nSee {i}" for i in range(8)]
+
+
 def test_empty_tables(spark, text_table, tokenizer_dir):
     none = text_table.filter("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
