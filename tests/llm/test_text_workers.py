@@ -186,6 +186,25 @@ def test_licence_text_is_found_despite_small_changes(spark):
     assert [m["label"] for m in found[1]] == ["mit"] and found[2] == []
 
 
+@pytest.mark.parametrize("label, notice", [
+    ("cc-by", "Creative Commons Attribution 3.0 Unported License"),
+    ("cc-by", "Creative Commons Attribution 4.0 License"),
+    ("cc-by", "the Creative Commons Attribution 2.5 Generic License."),
+    ("cc-by", "under a Creative Commons Attribution 3.0 United States License"),
+    ("cc-by", "Creative Commons Attribution License"),
+    ("mit", "Permission is hereby granted, free of charge, also to any person obtaining a copy of this software"),
+    ("bsd", "Redistribution and use in source and binary forms, either with or without modification, are permitted"),
+    (None, "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    (None, "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    (None, "creative commons attribution of photographs"),
+])
+def test_wordings_of_licence_notices(label, notice):
+    index = licenses.RareWordIndex(licenses.PHRASES, dict.fromkeys(
+        (w for p in licenses.PHRASES for w in licenses.words_of(p.key.encode())), 1.0))
+    found = {licenses.PHRASES[n].label for n, _, _ in index.matches(licenses.words_of(notice.encode()))}
+    assert found == ({label} if label else set())
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><li>Menu</nav>
 <div class="ad">Buy</div>{open}<h1>Title {i} &amp; more</h1><p><b>First&nbsp;para {i}<br> goes  on<p>Second {i}</p>
 <p>Subscribe to our letter</p>{close}<section id="comments"><p>Nice</p></section><footer>&copy; x</footer></body></html>"""
