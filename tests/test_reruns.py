@@ -66,6 +66,14 @@ def test_only_whole_report_lines_count(spark):
     assert [tuple(r) for r in parser_runs.run_report_generated_file(reports).collect()] == [(1, "first.json", 0)]
 
 
+def test_report_line_with_a_repeated_field_counts(spark):
+    # made-up console lines; the later one names a field twice, which JSON allows
+    lines = ['{"generatedFiles": ["old.json"]}', '{"step": 1, "step": 2, "generatedFiles": ["a.html", "new.json"]}']
+    reports = spark.createDataFrame([(1, i, "Processed - " + text) for i, text in enumerate(lines)],
+                                    "run_id long, line_no int, line string")
+    assert [tuple(r) for r in parser_runs.run_report_generated_file(reports).collect()] == [(1, "new.json", 1)]
+
+
 def test_rejection_reasons(spark):
     # deliberately broken documents
     cases = {'{"a": 1}': None, '{"a": 1, "a": 2}': None, "": "empty", "null": "not_object", "[]": "not_object",
