@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraylog.llm import (bpe, licenses, lines, quality, secrets, shards, simhash, unigram, winnow, wrappers)
+from fraylog.llm import (bpe, licenses, lines, passages, quality, secrets, shards, simhash, unigram, winnow, wrappers)
 from fraylog.session import table_path
 
 N_SHARDS = 40
@@ -118,3 +118,9 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: st
     """Per document, its number of words and of unigram tokens."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return unigram.token_counts(_table(spark, tables_dir, "documents"), unigram.piece_scores(path))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words it has and loses to passages that stand in an earlier document."""
+    found = passages.drop_repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
