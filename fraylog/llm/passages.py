@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraylog.llm.textcols import stored
+from fraylog.llm.textcols import stored_lean
 
 WINDOW = 13
 PHRASE = 5
@@ -158,7 +158,7 @@ def repeated_starts(rows: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
                     group_runs: int = GROUP_RUNS) -> DataFrame:
     """(doc_id, mark, starts) of rows with ``doc_id``, ``mark`` and ``text``: where words begin that a smaller doc_id
     has too, ``window`` of them in a row."""
-    runs = stored(rows.filter(F.col("doc_id").isNotNull())
+    runs = stored_lean(rows.filter(F.col("doc_id").isNotNull())
                   .select("doc_id", "mark", F.explode(_runs_column("text", window, phrase)).alias("run"))
                   .select("doc_id", "mark", "run.*"), "suffix-runs")
     shared = (runs.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
@@ -166,18 +166,19 @@ def repeated_starts(rows: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
               .filter("a <> b").select("phrase", (F.col("n") > group_runs).alias("frequent")))
     wanted = (runs.join(shared, "phrase").groupBy("doc_id", "mark")
               .agg(F.collect_set(F.struct("phrase", "first", "starts", "frequent")).alias("runs")))
-    pieces = stored(rows.join(wanted, ["doc_id", "mark"])
-                    .select("doc_id", "mark", F.explode(_cut_column(window)).alias("piece"))
-                    .select("doc_id", "mark", "piece.*", F.xxhash64("piece.words").alias("text_hash")), "suffix-pieces")
+    pieces = stored_lean(rows.join(wanted, ["doc_id", "mark"])
+                         .select("doc_id", "mark", F.explode(_cut_column(window)).alias("piece"))
+                         .select("doc_id", "mark", "piece.*", F.xxhash64("piece.words").alias("text_hash")), "suffix-pieces")
     groups = (pieces.groupBy("group", "text_hash", "words").agg(F.min("doc_id").alias("least"))
               .groupBy("group").agg(F.collect_list(F.struct("text_hash", "words", "least")).alias("runs")))
     id_type = rows.schema["doc_id"].dataType
     trees = groups.mapInArrow(_subtrees(window), T.StructType().add("group", "long").add("text_hash", "long")
                               .add("earliest", T.ArrayType(id_type)))
     later = F.array_compact(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), F.col("first") + i)))
-    return (pieces.drop("words").join(trees, ["group", "text_hash"]).select("doc_id", "mark", later.alias("starts"))
-            .filter(F.size("starts") > 0)
-            .groupBy("doc_id", "mark").agg(F.flatten(F.collect_set("starts")).alias("starts")))
+    found = (pieces.drop("words").join(trees, ["group", "text_hash"]).select("doc_id", "mark", later.alias("starts"))
+             .filter(F.size("starts") > 0)
+             .groupBy("doc_id", "mark").agg(F.flatten(F.collect_set("starts")).alias("starts")))
+    return stored_lean(found, "repeated-starts")
 
 
 def _left_column(window: int):

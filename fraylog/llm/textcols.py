@@ -31,6 +31,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_lean(df: DataFrame, purpose: str) -> DataFrame:
+    """``stored``, and the disk that its shuffles took is free again at once, not when Spark next collects garbage."""
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        return stored(df, purpose)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row, whatever later steps do with them.
 
