@@ -19,6 +19,7 @@ cost a group no more than one copy.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from itertools import chain
 
@@ -77,25 +78,28 @@ def _runs_column(text_col: str, window: int, phrase: int):
 
 
 def _cut_column(window: int):
-    piece = T.StructType().add("group", T.LongType()).add("first", T.IntegerType()).add("words", T.StringType())
+    piece = (T.StructType().add("group", T.LongType()).add("text_hash", T.LongType()).add("first", T.IntegerType())
+             .add("words", T.StringType()))
 
     @F.arrow_udf(T.ArrayType(piece))
     def pieces(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        """The words of each wanted run; those of a frequent phrase suffix by suffix, each a group by itself."""
-        groups, firsts, found, ends = [], [], [], [0]
+        """The words of each wanted run; of a frequent phrase, the hash of every suffix's beginning is its group."""
+        groups, hashes, firsts, found, ends = [], [], [], [], [0]
         for text, wanted in zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist()):
             words = text.split()
             for run in wanted:
                 at, to = run["first"], run["first"] + run["starts"]
                 for start, end in ((i, i + 1) for i in range(at, to)) if run["frequent"] else ((at, to),):
                     cut = b" ".join(words[start:end + window - 1])
-                    groups.append(xxhash.xxh3_64_intdigest(cut) - 2 ** 63 if run["frequent"] else run["phrase"])
+                    high, low = struct.unpack("<qq", xxhash.xxh3_128_digest(cut))
+                    groups.append(high if run["frequent"] else run["phrase"])
+                    hashes.append(low)
                     firsts.append(start)
-                    found.append(cut)
+                    found.append(None if run["frequent"] else cut)
             ends.append(len(found))
         made = pa.StructArray.from_arrays(
-            [pa.array(groups, pa.int64()), pa.array(firsts, pa.int32()), pa.array(found, pa.binary()).cast(pa.string())],
-            ["group", "first", "words"])
+            [pa.array(groups, pa.int64()), pa.array(hashes, pa.int64()), pa.array(firsts, pa.int32()),
+             pa.array(found, pa.binary()).cast(pa.string())], ["group", "text_hash", "first", "words"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), made)
 
     return pieces("text", "runs")
@@ -168,14 +172,16 @@ def repeated_starts(rows: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
                          .agg(F.collect_set(F.struct("phrase", "first", "starts", "frequent")).alias("runs")), "shared-runs")
     pieces = stored_lean(rows.join(wanted, ["doc_id", "mark"])
                          .select("doc_id", "mark", F.explode(_cut_column(window)).alias("piece"))
-                         .select("doc_id", "mark", "piece.*", F.xxhash64("piece.words").alias("text_hash")), "suffix-pieces")
-    groups = (pieces.groupBy("group", "text_hash", "words").agg(F.min("doc_id").alias("least"))
+                         .select("doc_id", "mark", "piece.*"), "suffix-pieces")
+    # a whole beginning is the same text throughout its group, which needs no tree
+    whole = (pieces.filter("words is null").groupBy("group", "text_hash").agg(F.array(F.min("doc_id")).alias("earliest")))
+    groups = (pieces.filter("words is not null").groupBy("group", "text_hash", "words").agg(F.min("doc_id").alias("least"))
               .groupBy("group").agg(F.collect_list(F.struct("text_hash", "words", "least")).alias("runs")))
     id_type = rows.schema["doc_id"].dataType
     trees = groups.mapInArrow(_subtrees(window), T.StructType().add("group", "long").add("text_hash", "long")
                               .add("earliest", T.ArrayType(id_type)))
     later = F.array_compact(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), F.col("first") + i)))
-    found = (pieces.drop("words").join(trees, ["group", "text_hash"]).select("doc_id", "mark", later.alias("starts"))
+    found = (pieces.drop("words").join(trees.unionByName(whole), ["group", "text_hash"]).select("doc_id", "mark", later.alias("starts"))
              .filter(F.size("starts") > 0)
              .groupBy("doc_id", "mark").agg(F.flatten(F.collect_set("starts")).alias("starts")))
     return stored_lean(found, "repeated-starts")
