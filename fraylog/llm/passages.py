@@ -180,8 +180,9 @@ def repeated_starts(rows: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
     id_type = rows.schema["doc_id"].dataType
     trees = groups.mapInArrow(_subtrees(window), T.StructType().add("group", "long").add("text_hash", "long")
                               .add("earliest", T.ArrayType(id_type)))
+    holders = stored_lean(trees.unionByName(whole), "earliest-holders")
     later = F.array_compact(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), F.col("first") + i)))
-    found = (pieces.drop("words").join(trees.unionByName(whole), ["group", "text_hash"]).select("doc_id", "mark", later.alias("starts"))
+    found = (pieces.drop("words").join(holders, ["group", "text_hash"]).select("doc_id", "mark", later.alias("starts"))
              .filter(F.size("starts") > 0)
              .groupBy("doc_id", "mark").agg(F.flatten(F.collect_set("starts")).alias("starts")))
     return stored_lean(found, "repeated-starts")
