@@ -168,6 +168,8 @@ def repeated_starts(rows: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
     shared = (runs.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
                                          F.count(F.lit(1)).alias("n"))
               .filter("a <> b").select("phrase", (F.col("n") > group_runs).alias("frequent")))
+    # a table by itself, so that the join can split a frequent phrase over tasks
+    shared = stored_lean(shared, "shared-phrases")
     wanted = stored_lean(runs.join(shared, "phrase").groupBy("doc_id", "mark")
                          .agg(F.collect_set(F.struct("phrase", "first", "starts", "frequent")).alias("runs")), "shared-runs")
     pieces = stored_lean(rows.join(wanted, ["doc_id", "mark"])
