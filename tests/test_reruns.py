@@ -60,7 +60,7 @@ def test_only_whole_report_lines_count(spark):
     # made-up console lines: only the first and the last line of run 1 are usable
     lines = ['{"generatedFiles": ["a.html", "first.json"]}', '{"generatedFiles": ["b.json"]} done',
              '{"generatedFiles": ["c.json", 5]}', "{'generatedFiles': ['d.json']}", '{"generatedFiles": "e.json"}',
-             '{"generatedFiles": []}']
+             '{"generatedFiles": []}', '{"generatedFiles": ["f.json"]}]', '{"generatedFiles": ["g.json"]}] done']
     reports = spark.createDataFrame([(1, i, "Processed - " + text) for i, text in enumerate(lines)],
                                     "run_id long, line_no int, line string")
     assert [tuple(r) for r in parser_runs.run_report_generated_file(reports).collect()] == [(1, "first.json", 0)]
@@ -78,14 +78,18 @@ def test_rejection_reasons(spark):
     # deliberately broken documents
     cases = {'{"a": 1}': None, '{"a": 1, "a": 2}': None, "": "empty", "null": "not_object", "[]": "not_object",
              "[1, 2": "unparseable", '{"a": 1} x': "unparseable", '{"a": 1}, {"b": 2}': "unparseable",
-             "{'a': 1}": "unparseable", "<html>": "unparseable", '{"a": ': "unparseable", "3": "not_object"}
+             "{'a': 1}": "unparseable", "<html>": "unparseable", '{"a": ': "unparseable", "3": "not_object",
+             '{"a": 1}]': "unparseable", '{"a": 1}] x': "unparseable", '{"a": 1}], [2': "unparseable",
+             '{"a": ' * 500 + "1" + "}" * 500: None, '{"a": ' * 5000 + "1" + "}" * 5000: "unparseable"}
     rows = spark.createDataFrame([(k,) for k in cases], "body string")
     got = rows.select("body", documents.rejection_reason(F.col("body")).alias("reason")).collect()
     assert {r["body"]: r["reason"] for r in got} == cases
 
 
-def test_a_very_large_document_is_valid(spark):
-    body = F.concat(F.lit('{"a": ["'), F.array_join(F.array_repeat(F.repeat(F.lit("x"), 1 << 20), 135), '", "'), F.lit('"]}'))
+def test_a_large_document_is_valid(spark):
+    # 24 MB in one text, made in a task from a column
+    part = F.repeat(F.lit("x"), (F.col("id") + (1 << 20)).cast("int"))
+    body = F.concat(F.lit('{"a": ["'), F.array_join(F.array_repeat(part, 24), '", "'), F.lit('"]}'))
     assert spark.range(1).select(documents.rejection_reason(body).alias("r")).filter("r is null").count() == 1
 
 
