@@ -10,11 +10,12 @@ summary (whose window moves) is recomputed whole.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import json
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -22,8 +23,8 @@ from fraylog.operators import flatten
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS
 from fraylog.plans import gold
 from fraylog.schema import PLAYER_ROW_INPUT
-from fraylog.session import checkpoint_root
-from fraylog.streaming.storage import by_partition_values, overwrite_partitions, save_text
+from fraylog.session import checkpoint_root, stored
+from fraylog.streaming.storage import by_partition_values, empty_partition, overwrite_partitions, save_text
 
 
 @dataclass(frozen=True)
@@ -185,43 +186,93 @@ def table_row_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def touched_dates(new_rows: DataFrame) -> DataFrame:
-    """Distinct encounter dates (NULL included) of newly arrived player rows."""
-    return new_rows.select("encounter_date").distinct()
+def on_dates(dates: list) -> Column:
+    """Rows of the given encounter dates (NULL included when listed), as a partition filter."""
+    known = [d for d in dates if d is not None]
+    cond = F.col("encounter_date").isin(known) if known else F.lit(False)
+    return cond | F.col("encounter_date").isNull() if len(known) < len(dates) else cond
 
 
-def refresh_touched_dates(new_raw: DataFrame, warehouse: str, batch_id: str, as_of=None) -> DataFrame:
-    """Add a batch of new logs and recompute only the touched date partitions of the dated roll-ups.
+def encounter_dates(rows: DataFrame) -> list:
+    """The rows' distinct encounter dates, NULL included: at most one per calendar day."""
+    return [r["encounter_date"] for r in rows.select("encounter_date").distinct().collect()]
 
-    Returns the touched dates.  The player table holds the new rows under
-    ``batch_id``, so running a batch again replaces its rows instead of
-    doubling them; its expectation counts are kept in the table's tags.  Each dated roll-up is rebuilt from the player rows of the touched
-    dates and replaces exactly those partitions; the recent-window summary is
-    rebuilt whole because its window depends on the as-of date.
+
+def add_logs(new_raw: DataFrame, warehouse: str, batch_id: str) -> list:
+    """Store the player rows of new logs under ``batch_id`` and return their encounter dates.
+
+    Adding a batch again replaces its rows instead of doubling them; its
+    expectation counts are kept in the table's tags.
     """
-    spark = new_raw.sparkSession
     if batch_id == FULL_BUILD:
         raise ValueError(f"{FULL_BUILD!r} names the rows of the full build")
     observation = Observation("player_row_expectations")
     new_rows = player_table_rows(new_raw, observation).persist()
     try:
-        dates = [r["encounter_date"] for r in touched_dates(new_rows).collect()]  # one row per calendar day
+        dates = encounter_dates(new_rows)
         _store_player_rows(new_rows, warehouse, batch_id, "dynamic")
     finally:
         new_rows.unpersist()
-    _tag_player_table(spark, warehouse, _observed(observation, new_raw))
-    rows = read_player_table(spark, warehouse)
-    known = [d for d in dates if d is not None]
-    cond = F.col("encounter_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("encounter_date").isNull()
-    affected = rows.filter(cond)
+    _tag_player_table(new_raw.sparkSession, warehouse, _observed(observation, new_raw))
+    return dates
+
+
+def rewrite_player_rows(spark: SparkSession, warehouse: str, partitions: list[tuple],
+                        keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the stored player rows of some (encounter date, batch id) partitions by what ``keep`` leaves of them."""
+    if not partitions:
+        return
+    path, keys = table_path(warehouse, PLAYER_ENCOUNTERS.name), [*PLAYER_ENCOUNTERS.partition_by, "batch_id"]
+    schema = table_schema(spark, PLAYER_ENCOUNTERS).add("batch_id", "string")
+    # the two filters skip all other partitions' files, the join then picks the exact pairs
+    rows = spark.read.schema(schema).parquet(path).filter(
+        on_dates([d for d, _ in partitions]) & F.col("batch_id").isin(sorted({b for _, b in partitions})))
+    own = F.broadcast(spark.createDataFrame(partitions, "own_date date, own_batch string"))
+    own_rows = rows.join(own, rows["encounter_date"].eqNullSafe(own["own_date"]) & (rows["batch_id"] == own["own_batch"]), "left_semi")
+    left = stored(keep(own_rows).select(*schema.names), "rows-left")
+    filled = {tuple(r) for r in left.select(*keys).distinct().collect()}
+    overwrite_partitions(left, path, keys)
+    for date, batch in set(partitions) - filled:
+        empty_partition(spark, path, schema, encounter_date=date, batch_id=batch)
+
+
+def refresh_dates(spark: SparkSession, warehouse: str, dates: list) -> None:
+    """Rebuild the dated roll-ups of ``dates`` from the stored player rows; other dates are not read or written."""
+    affected = read_player_table(spark, warehouse).filter(on_dates(dates))
+    left = encounter_dates(affected)
     for spec in ROLLUP_TABLES:
         overwrite_partitions(spec.build(affected), table_path(warehouse, spec.name), list(spec.partition_by))
-    _write(gold.player_stats_summary(rows, as_of), table_path(warehouse, SUMMARY.name), SUMMARY)
+        for date in set(dates) - set(left):
+            empty_partition(spark, table_path(warehouse, spec.name), table_schema(spark, spec), encounter_date=date)
+
+
+def refresh_summary(spark: SparkSession, warehouse: str, as_of=None) -> None:
+    """Rebuild the recent-window summary whole, because its window moves with the as-of date."""
+    _write(gold.player_stats_summary(read_player_table(spark, warehouse), as_of), table_path(warehouse, SUMMARY.name), SUMMARY)
+
+
+def refresh_touched_dates(new_raw: DataFrame, warehouse: str, batch_id: str, as_of=None) -> DataFrame:
+    """Add a batch of new logs, recompute only the touched dates of the dated roll-ups, and rebuild the
+    recent-window summary.  Returns the touched dates."""
+    spark = new_raw.sparkSession
+    dates = add_logs(new_raw, warehouse, batch_id)
+    refresh_dates(spark, warehouse, dates)
+    refresh_summary(spark, warehouse, as_of)
     return spark.createDataFrame([(d,) for d in dates], "encounter_date date")
 
 
+def dated_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per encounter date, its rows in each dated roll-up and the damage dealt."""
+    names = dict(zip(("player_days", "class_days", "squad_days", "encounters"), ROLLUP_TABLES))
+    parts = []
+    for own, spec in names.items():
+        damage = F.col("total_damage_dealt") if own == "player_days" else F.lit(None).cast("long")
+        parts.append(read_table(spark, warehouse, spec.name).select(
+            "encounter_date", *[F.lit(int(name == own)).alias(name) for name in names], damage.alias("damage_dealt")))
+    rows = functools.reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("encounter_date").agg(*[F.sum(name).alias(name) for name in (*names, "damage_dealt")])
+
+
 def touched_report(spark: SparkSession, warehouse: str, touched: DataFrame) -> DataFrame:
     """Per encounter date of the daily table: player-days, damage and whether new logs touched it."""
     daily = read_table(spark, warehouse, "player_stats_daily")

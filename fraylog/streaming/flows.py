@@ -12,7 +12,7 @@ from threading import Event
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.listener import StreamingQueryListener
@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fraylog.functions import timeparse
 from fraylog.operators import flatten
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, enforce
-from fraylog.plans import gold
+from fraylog.plans import gold, pipeline
 from fraylog.plans.raw_reports import DAY_MICROS, fight_end
 from fraylog.schema import PLAYER_ROW_INPUT, RAW_LOG, trimmed
 from fraylog.streaming.storage import overwrite_partitions, path_exists
@@ -197,15 +197,6 @@ def read_dedup_logs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---- encounter summary kept current by upserts ---------------------------------------------------
 
-def _date_filter(dates: list) -> Column:
-    """Rows of the given encounter dates (NULL included when listed), as a partition filter."""
-    known = [d for d in dates if d is not None]
-    cond = F.col("encounter_date").isin(known) if known else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col("encounter_date").isNull()
-    return cond
-
-
 def _upsert_encounters(batch: DataFrame, batch_id: int, rows_dir: str, summary_dir: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
@@ -214,7 +205,8 @@ def _upsert_encounters(batch: DataFrame, batch_id: int, rows_dir: str, summary_d
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), rows_dir, ["encounter_date", "batch_id"])
         # touched dates: at most one row per calendar day; filtering on them prunes the scan to those partitions
         dates = [r["encounter_date"] for r in batch.select("encounter_date").distinct().collect()]
-        affected = spark.read.parquet(rows_dir).drop("batch_id").filter(_date_filter(dates))
+        stored_schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        affected = spark.read.schema(stored_schema).parquet(rows_dir).drop("batch_id").filter(pipeline.on_dates(dates))
         overwrite_partitions(gold.encounter_summary(affected), summary_dir, ["encounter_date"])
     finally:
         batch.unpersist()
@@ -230,6 +222,23 @@ def run_encounter_summary_upsert(spark: SparkSession, raw_dir: str, rows_dir: st
     _run(writer, checkpoint_dir)
 
 
+# ---- dated roll-ups kept current ------------------------------------------------------------------
+
+def run_dated_rollups(spark: SparkSession, raw_dir: str, warehouse: str, checkpoint_dir: str,
+                      max_files_per_trigger: int | None = None) -> None:
+    """After every micro-batch, the four dated roll-ups in ``warehouse`` equal a rebuild over all logs taken so far.
+
+    A micro-batch adds its player rows under its own number and rebuilds only
+    the encounter dates it touches, so one that runs again changes nothing.
+    """
+    def refresh(batch: DataFrame, number: int) -> None:
+        dates = pipeline.add_logs(batch, warehouse, f"stream-{number}")
+        pipeline.refresh_dates(batch.sparkSession, warehouse, dates)
+
+    raw = raw_log_stream(spark, raw_dir, PLAYER_ROW_INPUT, max_files_per_trigger)
+    _run(raw.writeStream.foreachBatch(refresh), checkpoint_dir)
+
+
 def read_encounter_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
     cols = ["encounter_id", "encounter_date", "encounter_time", "encounter_duration_minutes", "total_players",
             "unique_professions", "avg_dps", "total_group_damage", "avg_deaths", "total_deaths",

@@ -37,6 +37,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
+def empty_partition(spark: SparkSession, path: str, schema: T.StructType, **values) -> None:
+    """Replace one partition of a stored table by no rows, which a dynamic overwrite cannot do."""
+    folder = "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in values.items())
+    rest = T.StructType([f for f in schema if f.name not in values])
+    spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def save_text(spark: SparkSession, path: str, text: str) -> None:
     """Store one line of text as a small dataset (used for persisted schemas)."""
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
