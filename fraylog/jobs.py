@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fraylog.functions import nested, timeparse
 from fraylog.operators import flatten, graph
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
-from fraylog.plans import approximate, gold, learning, pipeline, players, raw_reports
+from fraylog.operators.copies import counting_logs
+from fraylog.plans import approximate, gold, impact, learning, overlaps, pipeline, players, raw_reports, squads
 from fraylog.session import stored
 from fraylog.sources import documents, parser_runs, served
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs, read_table
@@ -451,3 +452,42 @@ def player_build_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build archetypes: k-means clusters of per-player, per-class average role metrics."""
     return learning.player_build_clusters(
         _rows(spark, tables_dir, "player_name", "profession", *learning.BUILD_METRICS))
+
+
+# ---- squads ---------------------------------------------------------------------------------
+
+COPY_FIELDS = ["source_file", "file_modified", "eiLogID"]
+
+
+def player_win_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, encounters, wins and the win rate corrected for squadmates."""
+    return impact.player_win_impact(read_raw_logs(spark, tables_dir, trimmed(["name"], [*COPY_FIELDS, "success"])))
+
+
+def class_synergy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per two classes, win rates of sub-squads with both and with only one of them."""
+    fields = trimmed(["name", "group", "profession"], [*COPY_FIELDS, "success"])
+    return squads.class_synergy(read_raw_logs(spark, tables_dir, fields))
+
+
+def encounter_damage_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encounter, the share of damage dealt by its top five players."""
+    return squads.damage_concentration(_rows(spark, tables_dir, "encounter_id", "player_name", "damage_dealt"))
+
+
+def boon_generation_by_subgroup_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encounter, sub-squad and boon, the member who generates most of it."""
+    return squads.boon_providers(_rows(spark, tables_dir, "encounter_id", "squad_group", "player_name", *_boon_columns("generation")))
+
+
+def plan_sub_squads(spark: SparkSession, tables_dir: str, size: int = squads.SUB_SQUAD_SIZE) -> DataFrame:
+    """Per commander and member of their latest squad, the member's usual role and a proposed sub-squad."""
+    logs = read_raw_logs(spark, tables_dir, trimmed(["name"], [*COPY_FIELDS, "recordedBy", "timeStartStd"]))
+    roles = flatten.player_rows(counting_logs(read_raw_for_players(spark, tables_dir)), []).select("player_name", "primary_role")
+    return squads.plan_sub_squads(logs, roles, size)
+
+
+def overlapping_fights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of encounters that overlap in time and share accounts."""
+    fields = trimmed(["account"], [*COPY_FIELDS, "timeStartStd", "durationMS"])
+    return overlaps.overlapping_fights(read_raw_logs(spark, tables_dir, fields))

@@ -82,6 +82,8 @@ SQL_FILES = {
     "run_report_generated_file": "sources", "newest_output_json": "sources",
     "resolve_upload_output": "sources", "upload_outcome_daily": "sources", "upload_log_lineage": "sources",
     "player_class_switches": "plans", "commander_weekly_outcomes": "plans",
+    "class_synergy": "plans", "encounter_damage_concentration": "plans",
+    "boon_generation_by_subgroup_position": "plans", "overlapping_fights": "plans",
 }
 
 
