@@ -69,18 +69,14 @@ def _rule_counts(rows: DataFrame) -> DataFrame:
     rows = computed(rows, hashes=F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
         lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))))
-    # copies of a window stand side by side once sorted by (hash, position); both share one number, whose low
-    # bits, just as many as the text needs, hold the position
-    low = F.length(F.bin(F.size("hashes")))
-    rows = computed(rows, mask=F.call_function("shiftleft", F.lit(1).cast("bigint"), low) - F.lit(1))
+    # copies of a window stand side by side once sorted by (hash, position)
     rows = computed(rows, windows=F.when(
         F.size(F.array_distinct("hashes")) < F.size("hashes"),
-        F.sort_array(F.transform("hashes", lambda h, i: h.bitwiseAND(F.bitwise_not("mask")).bitwiseOR(i)))))
-    repeated = F.filter("windows", lambda w, i: (
-        w.bitwiseOR(F.col("mask")) == F.get("windows", i - 1).bitwiseOR(F.col("mask"))) | (
-        w.bitwiseOR(F.col("mask")) == F.get("windows", i + 1).bitwiseOR(F.col("mask"))))
+        F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
+    repeated = F.filter("windows", lambda w, i: (w["hash"] == F.get("windows", i - 1)["hash"])
+                        | (w["hash"] == F.get("windows", i + 1)["hash"]))
     rows = computed(rows, starts=F.coalesce(
-        F.sort_array(F.transform(repeated, lambda w: w.bitwiseAND(F.col("mask")))), F.array().cast("array<bigint>")))
+        F.sort_array(F.transform(repeated, lambda w: w["at"])), F.array().cast("array<int>")))
     # a repeated window adds the words up to the next one's start, three at most
     covered = F.aggregate(
         F.transform("starts", lambda at, i: F.least(F.lit(3), F.get("starts", i + 1) - at)),
@@ -92,7 +88,7 @@ def _rule_counts(rows: DataFrame) -> DataFrame:
         .alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         covered.alias("n_repeat_words")).drop(
-            "words", "lines", "hashes", "mask", "windows", "starts")
+            "words", "lines", "hashes", "windows", "starts")
 
 
 def quality_columns(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text",
