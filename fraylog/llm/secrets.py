@@ -40,6 +40,8 @@ RULES = (
 )
 # Literal alternatives followed per pattern position before the position counts as free text.
 MAX_ALTERNATIVES = 64
+# Matches that are placed one after another in one go.
+BLOCK = 512
 
 
 def _alternatives(nodes) -> set[str] | None:
@@ -110,11 +112,34 @@ def candidates(postings: DataFrame, queries: dict[str, list[list[frozenset[str]]
     return computed(per_doc, rules=rules).filter(F.size("rules") > 0).select(F.col("doc_id").alias("id"), "rules")
 
 
-def _spans(rule: Rule, rank: int) -> Column:
-    """Array of struct(start, rank, end, kind) of the rule's matches in ``text``, in code points."""
+def _matches(rule: Rule) -> Column:
+    """The rule's matches in ``text`` as struct(gap, n, value): code points before it, in it, and in its value."""
     between = F.transform(F.split("text", rule.pattern), F.char_length)
     found = F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)), F.char_length)
     valued = F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)), F.char_length)
+    # the last gap has no match behind it
+    return F.filter(F.arrays_zip(between.alias("gap"), found.alias("n"), valued.alias("value")), lambda m: m["n"].isNotNull())
+
+
+def _block(matches: str, number: Column) -> Column:
+    return F.slice(matches, number * F.lit(BLOCK) + 1, F.lit(BLOCK))
+
+
+def _block_starts(matches: str) -> Column:
+    """Where in the text each block of matches begins.
+
+    Adding to an array copies it, so the places of very many matches are
+    summed up block by block.
+    """
+    sizes = F.transform(
+        F.filter(F.sequence(F.lit(0), F.floor(F.size(matches) / F.lit(BLOCK)).cast("int")), lambda i: i * F.lit(BLOCK) < F.size(matches)),
+        lambda i: F.aggregate(_block(matches, i), F.lit(0), lambda total, m: total + m["gap"] + m["n"]))
+    return F.aggregate(sizes, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), lambda s, n: F.struct(
+        (s["at"] + n).alias("at"), F.concat(s["starts"], F.array(s["at"])).alias("starts")), lambda s: s["starts"])
+
+
+def _spans(rule: Rule, rank: int, matches: str, starts: str) -> Column:
+    """Array of struct(start, rank, end, kind) of the matches that are long enough, in code points."""
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
 
     def add(state: Column, m: Column) -> Column:
@@ -125,10 +150,8 @@ def _spans(rule: Rule, rank: int) -> Column:
             m["value"] >= rule.min_length, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
             .alias("spans"))
 
-    matches = F.arrays_zip(between.alias("gap"), found.alias("n"), valued.alias("value"))
-    # the last gap has no match behind it
-    matches = F.filter(matches, lambda m: m["n"].isNotNull())
-    return F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
+    return F.flatten(F.transform(starts, lambda at, i: F.aggregate(
+        _block(matches, i), F.struct(at.alias("at"), empty.alias("spans")), add, lambda s: s["spans"])))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
@@ -147,7 +170,13 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
         rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
     else:
         rows = rows.withColumn("rules", F.lit(None).cast("array<string>"))
+    per_rule = {f"matches_{rank}": F.when(
+        F.lit(r.kind not in queries) | F.coalesce(F.array_contains("rules", r.kind), F.lit(False)), _matches(r))
+        for rank, r in enumerate(rules)}
+    rows = computed(rows, **per_rule)
+    # a rule whose trigrams are missing has no matches, and none to place
+    rows = computed(rows, **{f"starts_{rank}": F.when(F.size(f"matches_{rank}") > 0, _block_starts(f"matches_{rank}"))
+                             for rank in range(len(rules))})
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    per_rule = [F.when(F.lit(r.kind not in queries) | F.coalesce(F.array_contains("rules", r.kind), F.lit(False)),
-                       _spans(r, rank)).otherwise(none) for rank, r in enumerate(rules)]
-    return computed(rows, spans=F.sort_array(F.concat(*per_rule))).select("doc_id", "spans")
+    spans = [F.coalesce(_spans(r, rank, f"matches_{rank}", f"starts_{rank}"), none) for rank, r in enumerate(rules)]
+    return computed(rows, spans=F.sort_array(F.concat(*spans))).select("doc_id", "spans")

@@ -90,3 +90,19 @@ def test_empty_tables_and_missing_ids(spark, text_table):
     assert quality.quality_columns(none, quality.log_ratios(none, none.select("doc_id"))).count() == 0
     assert winnow.find_overlaps(odd, items).filter("n_hit = 3").count() == 1
     assert sorted(len(r["spans"]) for r in secrets.find_secrets(odd).collect()) == [0, 0, 0, 1]
+
+
+def test_a_long_list_of_secrets(spark):
+    # made-up digests, more than are placed in one go
+    text = "\n".join(f"é {i:040x} password={'p' * 12}{i}" for i in range(1500))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = secrets.find_secrets(table).first()["spans"]
+    listed = ",".join(f"{s['kind']}:{s['start']}:{s['end']}" for s in spans if s["rank"] < 3)
+    assert plain.base_secrets(text)[3] == plain.sha(listed)
+
+
+def test_one_repeat_in_a_very_long_text(spark):
+    words = [f"w{i}" for i in range(400_000)]
+    words[300_000:300_003] = words[:3]
+    counts = quality.quality_columns(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), [0.0] * 10)
+    assert counts.first()["n_repeat_words"] == 6

@@ -282,3 +282,15 @@ def test_empty_tables(spark, text_table, tokenizer_dir):
     assert lines.drop_frequent_lines(none).count() == wrappers.extract_text(pages).count() == 0
     assert licenses.find_licences(none, licenses.word_rarity(none)).count() == 0
     assert bpe.encode_documents(none, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
+
+
+@pytest.mark.parametrize("n_pages", [4, 5, 12])
+def test_fixed_headings_and_titles_of_articles_stay(spark, n_pages):
+    # made-up pages of one host: same headings in every article, its title in a header, a fixed menu beside it
+    page = ("<div class=top><ul><li>Home<li>News</ul></div><article><header class='entry-header'><h1>Title {0}</h1></header>"
+            "<h2>Summary</h2><p>First {0}.</p><h2>References</h2><p>Last {0}.</p></article><footer>All rights reserved</footer>")
+    rows = [(i, "http://host/", page.format(f"no{'x' * i}")) for i in range(n_pages)]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in got:
+        name = "no" + "x" * r["page_id"]
+        assert r["text"] == f"Title {name}\nSummary\nFirst {name}.\nReferences\nLast {name}."
