@@ -31,6 +31,7 @@ ASIDE_TAGS = frozenset("nav header footer aside button select menu dialog iframe
 ASIDE_NAMES = re.compile(r"(?:^|[\s_\"'=-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|"
                          r"contentinfo|cookies?|disqus|footer|header|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|"
                          r"related|replies|search|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_\"'-])", re.I)
+HEADER = re.compile("header", re.I)
 MAIN_TAGS = frozenset(("article", "main"))
 # Tags that contain nothing, or everything.
 NO_CONTAINER = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
@@ -106,9 +107,11 @@ def without_asides(found: list[tuple[tuple[Container, ...], str]]) -> list[tuple
     A form or a container with such a name may also lie around the article.  It
     then holds the page's title, if there is one, and most of the text.
     """
-    found = [block for block in found if not any(c.tag in ASIDE_TAGS for c in block[0])]
+    # the article's own header holds its title
+    inner = {c for containers, _ in found for c in _within_main(containers)}
+    found = [block for block in found if not any(c.tag in ASIDE_TAGS and (c.tag != "header" or c not in inner) for c in block[0])]
     named = {c for c in {c for containers, _ in found for c in containers}
-             if c.tag == "form" or c.names and ASIDE_NAMES.search(c.names)}
+             if c.tag == "form" or c.names and ASIDE_NAMES.search(HEADER.sub("", c.names) if c in inner else c.names)}
     if not named:
         return found
     tags = {c.tag for containers, _ in found for c in containers}
@@ -125,6 +128,11 @@ def without_asides(found: list[tuple[tuple[Container, ...], str]]) -> list[tuple
     return [block for block in found if not beside.intersection(block[0])]
 
 
+def _within_main(containers: tuple[Container, ...]) -> tuple[Container, ...]:
+    """The containers inside the outermost article or main element."""
+    return next((containers[i + 1:] for i, c in enumerate(containers) if c.tag in MAIN_TAGS), ())
+
+
 def _in_main(containers: tuple[Container, ...]) -> bool:
     return any(c.tag in MAIN_TAGS or c.names and "main" in c.names.split() for c in containers)
 
@@ -185,15 +193,23 @@ def template_texts(wrappers: DataFrame) -> DataFrame:
 
 
 def main_text(html: str, template: set[tuple[int, int]]) -> str:
-    """Blocks of the article, one per line: what fills the template's slots, except asides.
+    """Blocks of the article, one per line.
 
-    Where article or main elements hold most of that text, the rest is left out.
+    The article is the part of the page that fills the template's slots.
+    Where article or main elements hold most of what does, they are it.
+    Text that the template writes stays if it stands among the slots, such as
+    the same heading in every article.
     """
-    found = without_asides([block for block in blocks(html) if _token(*block) not in template])
-    main = [block for block in found if _in_main(block[0])]
-    if 2 * sum(len(text) for _, text in main) >= sum(len(text) for _, text in found):
-        found = main
-    return "\n".join(text for _, text in found)
+    found = without_asides(list(blocks(html)))
+    filled = [_token(*block) not in template for block in found]
+    main = [_in_main(containers) for containers, _ in found]
+    size = sum(len(text) for (_, text), slot in zip(found, filled) if slot)
+    if size and 2 * sum(len(text) for (_, text), slot, inside in zip(found, filled, main) if slot and inside) >= size:
+        return "\n".join(text for (_, text), inside in zip(found, main) if inside)
+    places = [i for i, slot in enumerate(filled) if slot]
+    around = {containers[:-1] for (containers, _), slot in zip(found, filled) if slot}
+    return "\n".join(text for i, (containers, text) in enumerate(found)
+                     if filled[i] or places and places[0] < i < places[-1] and containers[:-1] in around)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
