@@ -15,8 +15,8 @@ from fraylog.functions import nested, timeparse
 from fraylog.operators import flatten, graph
 from fraylog.operators.quality import PLAYER_ROW_EXPECTATIONS, violation_counts
 from fraylog.operators.copies import counting_logs
-from fraylog.plans import approximate, gold, impact, learning, overlaps, pipeline, players, raw_reports, squads
-from fraylog.session import stored
+from fraylog.plans import anonymity, approximate, gold, impact, learning, overlaps, pipeline, players, raw_reports, squads
+from fraylog.session import new_work_dir, stored
 from fraylog.sources import documents, parser_runs, served
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs, read_table
 from fraylog.schema import trimmed
@@ -491,3 +491,17 @@ def overlapping_fights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of encounters that overlap in time and share accounts."""
     fields = trimmed(["account"], [*COPY_FIELDS, "timeStartStd", "durationMS"])
     return overlaps.overlapping_fights(read_raw_logs(spark, tables_dir, fields))
+
+
+def class_shift_by_game_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class and game build, whether the same players deal more or less damage than in the build before."""
+    fields = trimmed(["name", "profession", "dpsAll"], [*COPY_FIELDS, "gameBuild"])
+    return players.class_shift_by_game_build(read_raw_logs(spark, tables_dir, fields))
+
+
+def publish_anonymous_logs(spark: SparkSession, tables_dir: str, secret: str, folder: str | None = None) -> DataFrame:
+    """Write the raw logs under pseudonyms to ``folder`` (default: a new one in the shared work folder) and return
+    what each pseudonym did in them."""
+    folder = folder or new_work_dir(spark, "published") + "/combat_logs"
+    anonymity.anonymous_logs(read_raw_logs(spark, tables_dir), secret).write.mode("overwrite").parquet(folder)
+    return anonymity.pseudonym_report(spark.read.parquet(folder))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraylog.functions.numeric import mean_half_up, rounded_ratio
+from fraylog.operators.copies import latest_copies
 from fraylog.operators.flatten import TRACKED_BOONS
 from fraylog.operators.joins import broadcast_if_small
 from fraylog.operators.rollup import mean
@@ -282,3 +283,23 @@ def rolling_player_summary_by_day(rows: DataFrame, window_days: int = 30) -> Dat
         "as_of", *keys, F.col("total_encounters").cast("long").alias("total_encounters"),
         rounded_ratio(F.col("s_dps"), F.col("c_dps"), 0).alias("avg_dps"),
         F.when(F.col("c_damage") > 0, F.col("s_damage")).cast("long").alias("total_damage_dealt"))
+
+
+def class_shift_by_game_build(raw: DataFrame) -> DataFrame:
+    """Per class and game build, how the same players' mean DPS changed from the build before.
+
+    Every player who played the class in both builds weighs the same.
+    """
+    entries = F.transform("players", lambda p: F.struct(
+        p["name"].alias("name"), F.lower(F.trim(p["profession"])).alias("profession"), F.get(p["dpsAll"], 0)["dps"].alias("dps")))
+    logs = latest_copies(raw, build=F.col("gameBuild"), entries=entries).filter("build is not null")
+    builds = logs.select("build").distinct()
+    # a few builds a year, so their order is a small table
+    before = broadcast_if_small(builds.select("build", F.lag("build").over(Window.orderBy("build")).alias("previous_build")))
+    means = (logs.select("build", F.inline("entries")).filter("name is not null and profession is not null and dps is not null")
+             .groupBy("profession", "build", "name").agg(F.avg("dps").alias("dps")))
+    old = means.select("profession", F.col("build").alias("previous_build"), "name", F.col("dps").alias("old_dps"))
+    both = means.join(before, "build").join(old, ["profession", "previous_build", "name"])
+    return both.groupBy("profession", F.col("build").alias("game_build"), "previous_build").agg(
+        F.count(F.lit(1)).alias("players"), F.avg("old_dps").alias("dps_before"), F.avg("dps").alias("dps_after"),
+        F.count_if(F.col("dps") > F.col("old_dps")).alias("improved"))

@@ -84,6 +84,7 @@ SQL_FILES = {
     "player_class_switches": "plans", "commander_weekly_outcomes": "plans",
     "class_synergy": "plans", "encounter_damage_concentration": "plans",
     "boon_generation_by_subgroup_position": "plans", "overlapping_fights": "plans",
+    "class_shift_by_game_build": "plans",
 }
 
 

@@ -19,7 +19,7 @@ NOW = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
 
 @pytest.mark.parametrize("name", ["class_synergy", "encounter_damage_concentration", "boon_generation_by_subgroup_position",
-                                  "overlapping_fights"])
+                                  "overlapping_fights", "class_shift_by_game_build"])
 def test_against_reference_sql(spark, odd_dir, sf_small, name):
     for folder in (odd_dir, sf_small):
         assert mismatches(getattr(jobs, name)(spark, folder), reference_query(name), folder) == []
