@@ -1,12 +1,14 @@
 """Served documents: roll-up tables exported as JSON arrays for the web page, and loaded back.
 
-Rows are sorted and serialised in parallel into ordered part files; the
-document is then joined from whole part files, in order, by a byte copy inside
-the JVM (no row passes through Python or is held in memory).
+Rows are sorted in parallel; one task then writes them as one document, which
+is renamed into place.  No row passes through the Spark driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,9 +16,6 @@ from pyspark.sql import types as T
 from fraylog.sources.documents import rejection_reason
 from fraylog.streaming.storage import path_exists
 
-# Bytes copied at a time when part files are joined.
-COPY_BUFFER = 1 << 20
-
 
 def served_tables() -> dict[str, tuple[str, list[Column]]]:
     """Served name -> (stored table, array order)."""
@@ -39,38 +38,42 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _as_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of one JSON array: the elements, with brackets around them and commas between."""
+    before = "["
+    for batch in batches:
+        lines = []
+        for element in batch.column(0).to_pylist():
+            lines.append(before + element)
+            before = ","
+        yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], ["value"])
+    yield pa.RecordBatch.from_arrays([pa.array(["[]" if before == "[" else "]"])], ["value"])
+
+
+def _put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Rename the one part file of ``written`` to ``target``, in place of an earlier document."""
+    source, fs = _fs(spark, written)
+    part = next(s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-"))
+    hadoop, gateway = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    replace = gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(part.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(part, fs.makeQualified(hadoop.Path(target)), replace)
+
+
 def export_document(df: DataFrame, order: list[Column], folder: str, name: str) -> int:
-    """Write ``df`` in ``order`` as one JSON array document ``folder/name.json``; returns its element count."""
+    """Write ``df`` in ``order`` as one JSON array document ``folder/name.json``; returns its element count.
+
+    The document is one file, so one task writes it: it takes the sorted
+    partitions one after another and holds no more than one of them.
+    """
     spark = df.sparkSession
-    parts_dir = f"{folder}/_parts/{name}"
-    # every element brings the comma in front of it, so whole part files can be joined as they are
-    element = F.concat(F.lit(","), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS))
-    df.orderBy(*order).select(element.alias("element")).write.mode("overwrite").text(parts_dir)
-    _assemble(spark, parts_dir, f"{folder}/{name}.json")
-    return spark.read.text(parts_dir).count()
-
-
-def _assemble(spark: SparkSession, parts_dir: str, target: str) -> None:
-    """Join the ordered part files into one array, file by file, by a byte copy inside the JVM."""
-    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-    src, fs = _fs(spark, parts_dir)
-    parts = sorted((s.getPath() for s in fs.listStatus(src)
-                    if s.getPath().getName().startswith("part-") and s.getLen() > 0), key=lambda p: p.getName())
-    out_path, out_fs = _fs(spark, target)
-    out = out_fs.create(out_path, True)
-    try:
-        out.write(bytearray(b"["))
-        for i, part in enumerate(parts):
-            read = fs.open(part)
-            try:
-                if i == 0:
-                    read.seek(1)  # no comma before the first element
-                copy(read, out, COPY_BUFFER)
-            finally:
-                read.close()
-        out.write(bytearray(b"]"))
-    finally:
-        out.close()
+    element = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS)
+    written = f"{folder}/_parts/{name}"
+    (df.orderBy(*order).select(element.alias("element")).coalesce(1).mapInArrow(_as_array, "value string")
+     .write.mode("overwrite").text(written))
+    _put_in_place(spark, written, f"{folder}/{name}.json")
+    return df.count()
 
 
 def export_served(spark: SparkSession, warehouse: str, folder: str) -> DataFrame:
