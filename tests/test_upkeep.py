@@ -20,8 +20,9 @@ ALL = ["player_encounters", *DATED, "player_stats_summary"]
 
 
 def differences(spark, warehouse, logs, names, folder) -> list:
-    """Tables that are not those of a rebuild from ``logs``."""
-    pipeline.refresh_all(logs, folder, AS_OF)
+    """Tables that are not those of a rebuild from ``logs``, kept in ``folder``."""
+    if not os.path.exists(folder):
+        pipeline.refresh_all(logs, folder, AS_OF)
     wrong = []
     for name in names:
         got, expected = (pipeline.read_table(spark, w, name).drop("processed_at") for w in (warehouse, folder))
@@ -71,7 +72,7 @@ def test_dated_rollups_after_every_micro_batch(spark, few_logs, tmp_path):
     for name in (last, f".{last}.crc"):
         os.remove(f"{progress}/commits/{name}")
     flows.run_dated_rollups(spark, raw, warehouse, progress)
-    assert differences(spark, warehouse, taken, DATED, str(tmp_path / "rebuilt-again")) == []
+    assert differences(spark, warehouse, taken, DATED, str(tmp_path / "rebuilt-1")) == []
 
 
 def test_tables_from_landed_files(spark, few_logs, sf_tiny, tmp_path):
