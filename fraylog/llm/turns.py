@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from fraylog.llm.textcols import stored
 
@@ -130,9 +131,9 @@ PART = ("at long, signature string, first_turn {0}, last_turn {0}, n_turns long,
         "blank long, duplicate long, truncated long, illegal long")
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Sorted turns joined to stretches; ``at`` grows in the order of the whole table."""
-    made, schema = [], None
+    made = []
     at = TaskContext.get().partitionId() << 40
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for conv, own in groupby(rows, key=itemgetter(0)):
@@ -168,8 +169,8 @@ def _plans(rows: DataFrame, conversations: DataFrame | None) -> DataFrame:
     id_type, turn_type = (rows.schema[c].dataType for c in ("conv_id", "turn"))
     signs = stored(_signs(rows), "turn-signs")
     schema = T.StructType([T.StructField("conv_id", id_type)]
-                          + T._parse_datatype_string(PART.format(turn_type.simpleString())).fields)
-    arrow = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema])
+                          + T.StructType.fromDDL(PART.format(turn_type.simpleString())).fields)
+    arrow = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema])
 
     def stretches(batches):
         for made in _stretches(batches):
@@ -202,11 +203,6 @@ def _plans(rows: DataFrame, conversations: DataFrame | None) -> DataFrame:
             .withColumn("report", F.coalesce("report", none)))
 
 
-def _arrow_type(kind: T.DataType) -> pa.DataType:
-    from pyspark.sql.pandas.types import to_arrow_type
-    return to_arrow_type(kind)
-
-
 def _reports(conversations: pa.Array) -> pa.Array:
     reports = []
     for parts in conversations.to_pylist():
@@ -266,8 +262,8 @@ def repaired_turns(turns: DataFrame) -> DataFrame:
     those without a conversation are left out.
     """
     rows = _turns(turns)
-    schema = T.StructType([turns.schema["conv_id"], *T._parse_datatype_string("position long, role string, text string").fields])
-    arrow = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema])
+    schema = T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL("position long, role string, text string").fields])
+    arrow = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema])
 
     def mend(batches):
         yield from _in_batches(((conv, i, role, text) for conv, _, mended in _repaired(batches)
@@ -281,7 +277,7 @@ def repaired_digests(turns: DataFrame, conversations: DataFrame | None = None) -
     ``role:text`` lines.  Missing values and ties are treated as in ``repaired_turns``."""
     rows = _turns(turns)
     schema = T.StructType([turns.schema["conv_id"], *REPORT.fields, T.StructField("repaired_sha256", T.StringType())])
-    arrow = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema])
+    arrow = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema])
 
     def digest(batches):
         def digests():
