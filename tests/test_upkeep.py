@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fraylog.operators.flatten import PLAYER_ENCOUNTER_COLUMNS
 from fraylog.plans import erasure, pipeline, redelivery
 from fraylog.schema import LOG_DOCUMENT, PLAYER_ROW_INPUT
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs
