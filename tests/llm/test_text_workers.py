@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import random
 import re
@@ -231,16 +232,72 @@ def texts_of(spark, pages: list[str], host: str = "h.example") -> list[str]:
     return [r["text"] for r in sorted(wrappers.extract_text(table).collect())]
 
 
-def test_wrapper_counts_fixed_and_optional_texts_and_slots(spark):
-    a = "<main><h1>A</h1><p>x one</p><p>y</p><h2>Same</h2></main>"
-    b = "<main><h1>B</h1><ul><li>n</li></ul><p>z two</p><h2>Same</h2></main>"
-    table = spark.createDataFrame([(1, "//h/1", a), (2, "//h/2", b)], "page_id long, url string, html string")
-    counts = {(r["place"], r["text"]): (r["articles"], r["n_pages"]) for r in wrappers.infer_wrappers(table).collect()}
-    tokens = {text: wrappers._token(containers, text) for html in (a, b) for containers, text in wrappers.blocks(html)}
-    assert {text: counts.pop(token) for text, token in tokens.items()} == {
-        "A": (1, 1), "B": (1, 1), "x one": (1, 1), "y": (1, 1), "z two": (1, 1), "n": (1, 1), "Same": (2, 2)}
-    assert tokens["A"][0] == tokens["B"][0] and tokens["x one"][0] == tokens["y"][0] == tokens["z two"][0]
-    assert list(counts.values()) == [(2, 2)]
+def parts_of(html: str) -> list:
+    return wrappers.page_parts(list(wrappers.blocks(html)))
+
+
+def expression(parts: list) -> str:
+    """The wrapper as a regular expression over the tokens that ``tokens`` writes; any part may be missing."""
+    made = ""
+    for part in parts:
+        if part.key == wrappers.GROUP:
+            made += "(?:" + "".join(expression([p]) for p in part.parts) + ")*"
+        elif part.key == wrappers.TEXT:
+            made += r"(?:t\d+;)?" if part.same is None else f"(?:t{part.same};)?"
+        else:
+            made += f"(?:<{part.key};{expression(part.parts)}>)?"
+    return made
+
+
+def tokens(parts: list) -> str:
+    return "".join(f"t{p.same};" if p.key == wrappers.TEXT else f"<{p.key};{tokens(p.parts)}>" for p in parts)
+
+
+def test_alignment_finds_slots_optional_parts_and_repeated_groups():
+    a = parts_of("<main><h1>A</h1><p>x</p><p>y</p><h2>Same</h2><div>Note</div></main>")
+    b = parts_of("<main><h1>B</h1><p>z</p><h2>Same</h2></main>")
+    (main,) = wrappers.align(a, b)
+    title, group, same, note = main.parts
+    assert title.parts[0].key == wrappers.TEXT and title.parts[0].same is None
+    assert group.key == wrappers.GROUP and [p.same for p in group.parts] == [None]
+    assert same == a[0].parts[3]._replace(low=same.low, high=same.high) and same.low < same.high
+    assert note.same == a[0].parts[4].same and note.low == note.high  # seen with one article only
+
+
+def test_wrappers_describe_every_page_they_were_made_from():
+    rng = random.Random(3)
+
+    def page(depth: int = 0) -> str:
+        made = ""
+        for _ in range(rng.randrange(5 if depth else 7)):
+            tag = rng.choice(("div", "section", "h2", "p"))
+            inner = page(depth + 1) if depth < 2 and tag in ("div", "section") else rng.choice("abcdefgh")
+            made += f"<{tag}>{inner}</{tag}>"
+        return made
+
+    for _ in range(150):
+        pages = [parts_of(page()) for _ in range(rng.randrange(2, 7))]
+        halves = [functools.reduce(wrappers.align, half) for half in (pages[:2], pages[2:]) if half]
+        for wrapper in (functools.reduce(wrappers.align, pages), functools.reduce(wrappers.align, halves)):
+            for parts in pages:
+                assert re.fullmatch(expression(wrapper), tokens(parts))
+
+
+@pytest.mark.parametrize("n_pages", [2, 4, 5, 8])
+def test_long_notices_beside_short_articles_are_dropped(spark, n_pages):
+    # invented pages: the notice and the teasers are longer than any article, and no name tells them
+    page = ("<body><h1>Title {0}</h1><p>Short {0}.</p><div class='legal'><p>" + "All rights reserved. " * 20 +
+            "</p></div><div class='more'><ul><li>Read on<li>Other stories</ul></div></body>")
+    assert texts_of(spark, [page.format(f"n{i}") for i in range(n_pages)]) == [f"Title n{i}\nShort n{i}." for i in range(n_pages)]
+
+
+def test_deep_and_long_pages_are_aligned():
+    deep = "<div>" * 20_000 + "{}" + "</div>" * 20_000
+    wide = "<ul>" + "<li>same</li>" * 20_000 + "<li>{}</li>" * 20_000 + "</ul>"
+    for page in (deep, wide):
+        first, second = (parts_of(page.replace("{}", text)) for text in "ab")
+        template = wrappers.template_of(wrappers.align(first, second))
+        assert sum(not fixed for fixed in wrappers.fixed_texts(template, first)) == page.count("{}")
 
 
 def test_copied_pages_keep_their_article(spark):
@@ -252,8 +309,8 @@ def test_copied_pages_keep_their_article(spark):
 
 def test_places_align_although_ids_differ_per_page():
     page = '<article id="post-{0}" class="post-{0} entry"><p>Text {0}</p><div id="x{0}">Same</div></article>'
-    first, second = (wrappers.page_tokens(page.format(i))[1] for i in (17, 18))
-    assert {place for place, _ in first} == {place for place, _ in second} and len(first & second) == 1
+    (article,) = wrappers.align(*(parts_of(page.format(i)) for i in (17, 18)))
+    assert [part.same is None for part in article.parts] == [True, False]
 
 
 @pytest.mark.parametrize("around", ['<form id="aspnetForm">{}</form>', '<div class="layout has-sidebar">{}</div>',
@@ -262,9 +319,9 @@ def test_names_of_containers_around_the_article_do_not_drop_it(around):
     article = "<h1>Title</h1><p>The first paragraph of the article.</p><p>The second one.</p>"
     beside = '<div class="sidebar"><p>Other pages</p></div><section id="comments"><p>{}</p></section>'.format("Nice. " * 30)
     expected = "Title\nThe first paragraph of the article.\nThe second one."
-    assert wrappers.main_text(around.format(article + beside), set()) == expected
-    assert wrappers.main_text(around.format(article) + beside, set()) == expected
-    assert wrappers.main_text(around.format("<p>No title here.</p>"), set()) == "No title here."
+    assert wrappers.main_text(around.format(article + beside), []) == expected
+    assert wrappers.main_text(around.format(article) + beside, []) == expected
+    assert wrappers.main_text(around.format("<p>No title here.</p>"), []) == "No title here."
 
 
 def test_constant_lists_are_dropped_and_slots_kept_whatever_their_names(spark):
