@@ -17,25 +17,43 @@ from fraylog.llm.textcols import NON_WORD, ascii_lower, computed, split_words
 
 WINDOW = 13
 PHRASE = 8
+# Last bits of a phrase hash that are given to its place among its neighbours.
+PLACE_BITS = 5
 
 
 def _at(array: str, i: Column, offsets: range) -> list[Column]:
     return [F.get(array, i + F.lit(o)) for o in offsets]
 
 
-def fingerprints(rows: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
-    """Adds ``marks`` to rows with ``words``: struct(at, hash) of every phrase hash that is a window's smallest."""
+def _cleared(value: Column) -> Column:
+    """The hash without its last bits, which order equal hashes by place."""
+    return value.bitwiseAND(F.lit(-1 << PLACE_BITS))
+
+
+def fingerprints(rows: DataFrame, window: int = WINDOW, phrase: int = PHRASE, ties: bool = True) -> DataFrame:
+    """Adds ``marks`` to rows with ``words``: struct(at, hash) of every phrase hash that is a window's smallest.
+
+    Repetitive texts have many equal hashes.  With ``ties`` all of a window's
+    smallest are marked, else one, chosen so that neighbouring windows share it.
+    Of two texts to compare, one must have its ties marked.
+    """
     span = window - phrase + 1
+    if span > 1 << PLACE_BITS:
+        raise ValueError(f"window may exceed phrase by {(1 << PLACE_BITS) - 1} at most")
+
+    def hashed(w: Column, i: Column) -> Column:
+        value = _cleared(F.xxhash64(w, *_at("words", i, range(1, phrase))))
+        return value if ties else value + i % F.lit(span)
+
     rows = computed(rows, hashes=F.transform(
-        F.slice("words", 1, F.greatest(F.size("words") - F.lit(phrase - 1), F.lit(0))),
-        lambda w, i: F.xxhash64(w, *_at("words", i, range(1, phrase)))))
+        F.slice("words", 1, F.greatest(F.size("words") - F.lit(phrase - 1), F.lit(0))), hashed))
     rows = computed(rows, minima=F.transform(
         F.slice("hashes", 1, F.greatest(F.size("hashes") - F.lit(span - 1), F.lit(0))),
         lambda h, i: F.least(h, *_at("hashes", i, range(1, span)))))
     chosen = F.array_compact(F.transform(
         "hashes", lambda h, i: F.when(h == F.greatest(*_at("minima", i, range(1 - span, 1))), i)))
     return computed(rows, marks=F.transform(
-        chosen, lambda i: F.struct(i.alias("at"), F.get("hashes", i).alias("hash")))).drop("hashes", "minima")
+        chosen, lambda i: F.struct(i.alias("at"), _cleared(F.get("hashes", i)).alias("hash")))).drop("hashes", "minima")
 
 
 def _phrases(rows: DataFrame, length: int) -> DataFrame:
@@ -50,14 +68,22 @@ def _exploded(marked: DataFrame, *columns: str) -> DataFrame:
             .select(*columns, "mark.at", "mark.hash"))
 
 
+def _covers(wide: Column, narrow: Column) -> Column:
+    """Whether the words at both sides of a phrase are those of another place of it, or are missing at the item's ends."""
+    sides = [F.zip_with(wide[side], narrow[side], lambda w, n: n.isNull() | w.eqNullSafe(n)) for side in ("left", "right")]
+    return F.forall(F.concat(*sides), lambda same: same)
+
+
 def _hits(docs: DataFrame, items: DataFrame, window: int, phrase: int) -> DataFrame:
     """(id, hit) for every fingerprint a document shares with an item, with the item's words around it."""
     reach = window - phrase
-    around = _exploded(fingerprints(items, window, phrase), "words", "items").select(
-        "hash", F.lit(phrase).alias("width"), F.lit(window).alias("least"), "items",
-        F.array(*_at("words", F.col("at"), range(-1, -reach - 1, -1))).alias("left"),
-        F.array(*_at("words", F.col("at"), range(phrase, window))).alias("right"))
-    hits = _exploded(fingerprints(docs, window, phrase), "doc_id").join(around, "hash")
+    sides = F.struct(F.array(*_at("words", F.col("at"), range(-1, -reach - 1, -1))).alias("left"),
+                     F.array(*_at("words", F.col("at"), range(phrase, window))).alias("right"))
+    around = (_exploded(fingerprints(items, window, phrase), "words", "items").groupBy("hash", "items")
+              .agg(F.collect_set(sides).alias("sides"))
+              .select("hash", F.lit(phrase).alias("width"), F.lit(window).alias("least"), "items",
+                      F.inline(F.filter("sides", lambda s: ~F.exists("sides", lambda t: (t != s) & _covers(t, s))))))
+    hits = _exploded(fingerprints(docs, window, phrase, ties=False), "doc_id").join(around, "hash")
     # items shorter than the window must occur whole; each length among them is looked up by itself
     short = items.filter(F.size("words") < window)
     no_words = F.array().cast("array<string>")
@@ -109,18 +135,18 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         first = hit["at"] - _matching("words", hit["at"] - 1, -1, hit["left"], reach)
         after = hit["at"] + hit["width"]
         last = after + _matching("words", after, 1, hit["right"], reach)
-        same = F.xxhash64(F.slice("words", hit["at"] + 1, hit["width"])) == hit["hash"]
+        same = _cleared(F.xxhash64(F.slice("words", hit["at"] + 1, hit["width"]))) == _cleared(hit["hash"])
         return F.struct(first.alias("first"), last.alias("last"), hit["items"].alias("items"),
                         (same & (last - first >= hit["least"])).alias("holds"))
 
-    rows = computed(rows, n_words=F.size("words").cast("bigint"), spans=F.coalesce(
-        F.filter(F.transform("hits", extend), lambda s: s["holds"]),
-        F.array().cast("array<struct<first:int,last:int,items:array<bigint>,holds:boolean>>")))
+    rows = computed(rows, n_words=F.size("words").cast("bigint"), spans=F.filter(
+        F.transform("hits", extend), lambda s: s["holds"]))
     union = F.aggregate(
         F.sort_array(F.transform("spans", lambda s: F.struct(s["first"], s["last"]))),
         F.struct(F.lit(0).alias("to"), F.lit(0).cast("bigint").alias("n")),
         lambda u, s: F.struct(F.greatest(u["to"], s["last"]).alias("to"),
                               (u["n"] + F.greatest(F.lit(0), s["last"] - F.greatest(u["to"], s["first"]))).alias("n")),
         lambda u: u["n"])
-    rows = computed(rows, n_hit=union, items=F.array_distinct(F.flatten(F.transform("spans", lambda s: s["items"]))))
+    found = F.array_distinct(F.flatten(F.transform("spans", lambda s: s["items"])))
+    rows = computed(rows, n_hit=F.coalesce(union, F.lit(0).cast("bigint")), items=F.coalesce(found, F.array()))
     return rows.select("doc_id", "n_words", "n_hit", "items", *(["row"] if carry else []))

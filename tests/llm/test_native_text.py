@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import brute_force as plain
 from pyspark.sql import functions as F
 
@@ -80,6 +82,21 @@ def test_benchmark_overlaps(spark, text_rows, text_table, benchmark_rows):
     assert sum(e[1] > 0 for e in expected.values()) >= 5
 
 
+def test_benchmark_overlaps_of_repetitive_texts(spark):
+    rng = random.Random(5)
+    texts = {i: " ".join(rng.choice(("a", "a", "a", "b")) for _ in range(rng.randrange(90))) for i in range(300)}
+    texts |= {300 + n: "x " + " ".join("abcdefg"[i % n] for i in range(200)) for n in range(1, 8)}
+    texts[400] = "the " * 200_000
+    items = [(f"item {n}", " ".join(rng.choice(("a", "a", "a", "b")) for _ in range(n))) for n in range(9, 40)]
+    items += [(f"round {n}", " ".join("abcdefg"[i % n] for i in range(12 + 2 * n))) for n in range(1, 8)] + [("the", "the " * 50)]
+    got = winnow.find_overlaps(spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4),
+                               spark.createDataFrame(items, "item_id string, text string")).collect()
+    expected = plain.overlaps(texts, items)
+    assert len(got) == len(texts)
+    for r in got:
+        assert (r["n_words"], r["n_hit"], len(r["items"]), plain.sha(",".join(sorted(r["items"])))) == expected[r["doc_id"]][:4]
+
+
 def test_empty_tables_and_missing_ids(spark, text_table):
     none = text_table.filter("false")
     items = spark.createDataFrame([(None, "a b c")], "item_id long, text string")
