@@ -17,7 +17,7 @@ def latest_copies(raw: DataFrame, **columns: Column) -> DataFrame:
     return logs.groupBy("eiLogID").agg(F.max_by("log", "priority").alias("log")).select("eiLogID", "log.*")
 
 
-def counting_logs(raw: DataFrame) -> DataFrame:
-    """The whole rows of ``raw`` that count: one file per non-NULL log id."""
-    return raw.join(latest_copies(raw, path=F.col("source_file")).select(F.col("path").alias("source_file")),
+def counting_logs(raw: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of ``rows``, by their source_file, whose log in ``raw`` counts: one file per non-NULL log id."""
+    return rows.join(latest_copies(raw, path=F.col("source_file")).select(F.col("path").alias("source_file")),
                     "source_file", "left_semi")

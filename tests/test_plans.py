@@ -64,6 +64,12 @@ def test_roll_ups_stay_in_the_jvm_and_hash_aggregate(spark, sf_tiny):
         assert "EvalPython" not in plan and "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
+def test_planning_squads_shuffles_no_nested_entries(spark, sf_tiny):
+    plan = jobs.plan_sub_squads(spark, sf_tiny)._jdf.queryExecution().optimizedPlan()
+    joins = [line for line in plan.toString().splitlines() if "Join LeftSemi" in line or "Generate" in line and "posexplode" in line]
+    assert "Join LeftSemi" in joins[0] and "posexplode" in joins[-1]  # players are taken apart before the join
+
+
 def test_read_views_sort_as_declared(spark, odd_dir, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     pipeline.refresh_all(read_raw_for_players(spark, odd_dir), warehouse, "2024-05-30")
