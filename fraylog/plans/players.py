@@ -231,58 +231,44 @@ def player_sessions(rows: DataFrame) -> DataFrame:
 def rolling_player_summary_by_day(rows: DataFrame, window_days: int = 30) -> DataFrame:
     """For every date with rows, each player's encounters, mean DPS and damage over the preceding window.
 
-    Sums and counts are pre-aggregated per player-day and fanned out to the
-    (window_days + 1) as-of dates each day belongs to, so the fan-out scales
-    with player-days, not raw rows.  Distinct encounters are exact: an
-    encounter seen on one date only is counted through its day's count; the
-    rare encounter seen on several dates is fanned out by itself and
-    de-duplicated per as-of date.
+    A row enters the running totals of its player and class on its date and
+    leaves them when the window has passed.  An encounter seen again before
+    that leaves when its next row enters, so it counts once.  Totals stand
+    still between two changes and are only then spread over the dates, so
+    nothing is shuffled or aggregated per as-of date.
     """
     keys = ["player_name", "profession"]
-    # stored, because dates, totals and encounters are each taken from it
+    # stored, because dates and changes are each taken from it
     dated = stored(rows.filter(F.col("encounter_date").isNotNull()).select(
         "encounter_date", "encounter_id", *keys, "dps", "damage_dealt"), "player-days")
     as_of_dates = dated.select(F.col("encounter_date").alias("as_of")).distinct()
 
-    def fan_out(df: DataFrame, date_col: str) -> DataFrame:
-        spread = df.withColumn("as_of", F.explode(F.sequence(F.col(date_col),
-                                                             F.date_add(F.col(date_col), window_days))))
-        return spread.join(broadcast_if_small(as_of_dates), "as_of", "left_semi")
-
-    daily = dated.groupBy("encounter_date", *keys).agg(
-        F.sum("dps").alias("sum_dps"), F.count("dps").alias("n_dps"),
-        F.sum("damage_dealt").alias("sum_damage"), F.count("damage_dealt").alias("n_damage"))
-    enc_days = dated.filter(F.col("encounter_id").isNotNull()) \
-        .select(*keys, "encounter_id", "encounter_date").distinct()
-    per_enc = enc_days.groupBy(*keys, "encounter_id").agg(
-        F.count(F.lit(1)).alias("n_days"), F.min("encounter_date").alias("only_date"))
-    single = (per_enc.filter(F.col("n_days") == 1)
-              .groupBy(F.col("only_date").alias("encounter_date"), *keys)
-              .agg(F.count(F.lit(1)).alias("n_enc")))
-    # encounters seen on several dates; profession may be NULL, so match keys NULL-safely
-    multi_ids = per_enc.filter(F.col("n_days") > 1).select(
-        *[F.col(k).alias(f"_{k}") for k in keys], F.col("encounter_id").alias("_encounter_id"))
-    match = [enc_days[k].eqNullSafe(multi_ids[f"_{k}"]) for k in [*keys, "encounter_id"]]
-    multi = enc_days.join(multi_ids, match, "left_semi")
-    multi_counts = (fan_out(multi, "encounter_date").select("as_of", *keys, "encounter_id").distinct()
-                    .groupBy("as_of", *keys).agg(F.count(F.lit(1)).alias("n_enc")))
-
-    zero = F.lit(0).cast("long")
-    parts = (fan_out(daily, "encounter_date").select(
-                "as_of", *keys, "sum_dps", "n_dps", "sum_damage", "n_damage", zero.alias("n_enc"))
-             .unionByName(fan_out(single, "encounter_date").select(
-                 "as_of", *keys, zero.alias("sum_dps"), zero.alias("n_dps"), zero.alias("sum_damage"),
-                 zero.alias("n_damage"), "n_enc"))
-             .unionByName(multi_counts.select(
-                 "as_of", *keys, zero.alias("sum_dps"), zero.alias("n_dps"), zero.alias("sum_damage"),
-                 zero.alias("n_damage"), "n_enc")))
-    totals = parts.groupBy("as_of", *keys).agg(
-        F.sum("n_enc").alias("total_encounters"), F.sum("sum_dps").alias("s_dps"),
-        F.sum("n_dps").alias("c_dps"), F.sum("sum_damage").alias("s_damage"), F.sum("n_damage").alias("c_damage"))
-    return totals.select(
-        "as_of", *keys, F.col("total_encounters").cast("long").alias("total_encounters"),
+    sums = {"n_rows": F.lit(1), "s_dps": F.coalesce("dps", F.lit(0)), "c_dps": F.col("dps").isNotNull().cast("int"),
+            "s_damage": F.coalesce("damage_dealt", F.lit(0)), "c_damage": F.col("damage_dealt").isNotNull().cast("int")}
+    daily = dated.groupBy(*keys, "encounter_date").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    past = F.date_add("encounter_date", window_days + 1)
+    totals = daily.select(*keys, F.explode(F.array(*[
+        F.struct(day.alias("day"), *[(F.col(name) * sign).alias(name) for name in sums], F.lit(0).cast("long").alias("n_enc"))
+        for day, sign in ((F.col("encounter_date"), 1), (past, -1))])).alias("c")).select(*keys, "c.*")
+
+    again = F.lead("encounter_date").over(Window.partitionBy(*keys, "encounter_id").orderBy("encounter_date"))
+    seen = dated.filter(F.col("encounter_id").isNotNull()).select(*keys, "encounter_date", F.least(past, again).alias("until"))
+    encounters = (seen.select(*keys, F.explode(F.array(
+        F.struct(F.col("encounter_date").alias("day"), F.lit(1).alias("n_enc")),
+        F.struct(F.col("until").alias("day"), F.lit(-1).alias("n_enc")))).alias("c"))
+        .groupBy(*keys, "c.day").agg(F.sum("c.n_enc").alias("n_enc"))
+        .select(*keys, "day", *[F.lit(0).cast("long").alias(name) for name in sums], "n_enc"))
+
+    changes = totals.unionByName(encounters).groupBy(*keys, "day").agg(*[F.sum(name).alias(name) for name in (*sums, "n_enc")])
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    running = changes.select(*keys, "day", F.lead("day").over(by_day).alias("next_day"),
+                             *[F.sum(name).over(by_day).alias(name) for name in (*sums, "n_enc")])
+    # the last change of a player takes the last row out, so there is a next day wherever rows are left
+    spread = running.filter("n_rows > 0").select(
+        F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("as_of"), *keys, F.col("n_enc").alias("total_encounters"),
         rounded_ratio(F.col("s_dps"), F.col("c_dps"), 0).alias("avg_dps"),
-        F.when(F.col("c_damage") > 0, F.col("s_damage")).cast("long").alias("total_damage_dealt"))
+        F.when(F.col("c_damage") > 0, F.col("s_damage")).alias("total_damage_dealt"))
+    return spread.join(broadcast_if_small(as_of_dates), "as_of", "left_semi")
 
 
 def class_shift_by_game_build(raw: DataFrame) -> DataFrame:

@@ -70,6 +70,12 @@ def test_planning_squads_shuffles_no_nested_entries(spark, sf_tiny):
     assert "Join LeftSemi" in joins[0] and "posexplode" in joins[-1]  # players are taken apart before the join
 
 
+def test_window_totals_are_spread_over_dates_after_the_last_shuffle(spark, sf_tiny):
+    lines = _plan(jobs.rolling_player_summary_by_day(spark, sf_tiny)).splitlines()
+    spread = next(i for i, line in enumerate(lines) if "Generate explode(sequence" in line)
+    assert not any("Exchange hashpartitioning" in line for line in lines[:spread])
+
+
 def test_read_views_sort_as_declared(spark, odd_dir, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     pipeline.refresh_all(read_raw_for_players(spark, odd_dir), warehouse, "2024-05-30")
