@@ -57,6 +57,18 @@ def test_later_copies_replace_earlier_ones(spark, few_logs, tmp_path):
     assert redelivery.replace_logs(few_logs, warehouse, "third", AS_OF) == []
 
 
+def test_added_rows_are_not_kept_in_memory(spark, few_logs, tmp_path, monkeypatch):
+    pipeline.refresh_all(few_logs.limit(0), str(tmp_path), AS_OF)
+    expected = {r[0] for r in pipeline.player_table_rows(few_logs).select("encounter_date").distinct().collect()}
+
+    def kept(*_):
+        raise AssertionError("rows were cached")
+
+    monkeypatch.setattr(type(few_logs), "persist", kept)
+    assert set(pipeline.add_logs(few_logs, str(tmp_path), "one")) == expected
+    assert pipeline.add_logs(few_logs.limit(0), str(tmp_path), "none") == []
+
+
 def test_dated_rollups_after_every_micro_batch(spark, few_logs, tmp_path):
     raw, warehouse, progress = (str(tmp_path / n) for n in ("raw", "tables", "progress"))
     taken = None
