@@ -61,7 +61,9 @@ def replace_logs(new_raw: DataFrame, warehouse: str, batch_id: str, as_of=None)
     replaced = counting.filter(F.col("old_source_file").isNotNull()).select(
         "eiLogID", F.col("old_encounter_date").alias("encounter_date"), F.col("old_batch_id").alias("batch_id"))
     old_dates = pipeline.encounter_dates(replaced)
-    dates = pipeline.add_logs(batch.join(counting.select("copy"), "copy", "left_semi"), warehouse, batch_id)
+    # most copies count, so the few others are left out: their list can be broadcast, and whole logs are not shuffled
+    losing = stored(batch.select("copy").join(counting.select("copy"), "copy", "left_anti"), "losing-copies")
+    dates = pipeline.add_logs(batch.join(losing, "copy", "left_anti"), warehouse, batch_id)
     _take_out(spark, warehouse, replaced)
     touched = list({*dates, *old_dates})
     pipeline.refresh_dates(spark, warehouse, touched)

@@ -69,6 +69,18 @@ def test_added_rows_are_not_kept_in_memory(spark, few_logs, tmp_path, monkeypatc
     assert pipeline.add_logs(few_logs.limit(0), str(tmp_path), "none") == []
 
 
+def test_whole_logs_meet_only_the_list_of_copies_left_out(spark, few_logs, tmp_path, monkeypatch):
+    class Added(Exception):
+        pass
+
+    def add_logs(logs, *_):
+        raise Added(logs._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(pipeline, "add_logs", add_logs)
+    with pytest.raises(Added, match="LeftAnti"):
+        redelivery.replace_logs(few_logs, str(tmp_path), "first", AS_OF)
+
+
 def test_dated_rollups_after_every_micro_batch(spark, few_logs, tmp_path):
     raw, warehouse, progress = (str(tmp_path / n) for n in ("raw", "tables", "progress"))
     taken = None
