@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fraylog.functions import timeparse
 from fraylog.plans import pipeline
+from fraylog.schema import trimmed
 from fraylog.session import stored
 from fraylog.sources import served
-from fraylog.streaming.storage import overwrite_partitions
+from fraylog.streaming.storage import rewrite_partitions
 
 
 def _own(account: Column, of: str) -> Column:
@@ -21,24 +22,25 @@ def _by_name(account: Column, name: Column, names: list[str]) -> Column:
     return account.isNull() & F.coalesce(name.isin(names), F.lit(False))
 
 
-def _raw_logs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(raw_dir)
+def _log_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The raw logs with no more of them than tells whom they name, and when they began."""
+    return spark.read.schema(trimmed(["account", "name"], ["source_file", "recordedBy", "timeStartStd"])).parquet(raw_dir)
 
 
 def _rewrite_logs(spark: SparkSession, raw_dir: str, account: str, gone) -> None:
     """Rewrite the ingest batches in which ``gone`` holds for a players entry or ``account`` recorded a log."""
-    raw = _raw_logs(spark, raw_dir)
     recorded = _own(F.col("recordedBy"), account)
     changed = F.coalesce(F.exists("players", gone), F.lit(False)) | recorded
-    batches = [r["batch_id"] for r in raw.filter(changed).select("batch_id").distinct().collect()]
+    batches = [r["batch_id"] for r in _log_names(spark, raw_dir).filter(changed).select("batch_id").distinct().collect()]
     if not batches:
         return
+    raw = spark.read.option("mergeSchema", "true").parquet(raw_dir)
     mended = {"players": F.filter("players", lambda p: ~gone(p)), "recordedBy": F.when(~recorded, F.col("recordedBy"))}
     if "_rescued_data" in raw.columns:  # holds the text of the whole document
         mended["_rescued_data"] = F.when(~changed, F.col("_rescued_data"))
     # every column is made from the old ones at once
     left = raw.filter(F.col("batch_id").isin(batches)).select(*[mended.get(c, F.col(f"`{c}`")).alias(c) for c in raw.columns])
-    overwrite_partitions(stored(left, "logs-left"), raw_dir, ["batch_id"])
+    rewrite_partitions(left, raw_dir, ["batch_id"])
 
 
 def erase_account(spark: SparkSession, raw_dir: str, warehouse: str, account: str, as_of=None,
@@ -52,7 +54,7 @@ def erase_account(spark: SparkSession, raw_dir: str, warehouse: str, account: st
     account first: whatever is left after a failure still tells what to erase,
     so the job can simply run again.
     """
-    raw = _raw_logs(spark, raw_dir)
+    raw = _log_names(spark, raw_dir)
     entries = raw.select(F.explode("players").alias("p"))
     # all display names that one account has used
     names = [r["name"] for r in entries.filter(_own(F.col("p.account"), account) & F.col("p.name").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraylog.plans import erasure, pipeline, redelivery
 from fraylog.schema import LOG_DOCUMENT, PLAYER_ROW_INPUT
+from fraylog.session import stored
 from fraylog.sources.tables import read_raw_for_players, read_raw_logs
 from fraylog.streaming import flows, landed
 
@@ -116,7 +117,7 @@ def test_tables_from_landed_files(spark, few_logs, sf_tiny, tmp_path):
     assert checked == {logs.select(F.explode("players")).count()}
 
 
-def test_an_erased_player_is_gone_from_every_table(spark, few_logs, tmp_path):
+def test_an_erased_player_is_gone_from_every_table(spark, few_logs, tmp_path, monkeypatch):
     raw, warehouse, documents = (str(tmp_path / n) for n in ("raw", "tables", "served"))
     common = few_logs.select(F.explode("players").alias("p")).filter("p.account is not null and p.name is not null")
     account = common.groupBy("p.account").count().orderBy(F.desc("count"), "account").first()["account"]
@@ -128,7 +129,10 @@ def test_an_erased_player_is_gone_from_every_table(spark, few_logs, tmp_path):
     logs = logs.withColumn("players", named)
     logs.withColumn("batch_id", (F.crc32("eiLogID") % 3).cast("int")).write.partitionBy("batch_id").parquet(raw)
     pipeline.refresh_all(logs, warehouse, AS_OF)
+    copied = []
+    monkeypatch.setattr(erasure, "stored", lambda df, purpose: copied.append(purpose) or stored(df, purpose))
     report = erasure.erase_account(spark, raw, warehouse, account, AS_OF, documents).collect()
+    assert copied == ["erased"]  # the report alone: no log is copied first
     left = spark.read.parquet(raw)
     assert left.count() == logs.count() and sum(r.entries_removed for r in report) > 0
     entries = left.select(F.explode("players").alias("p"))
