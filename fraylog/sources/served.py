@@ -7,6 +7,7 @@ is renamed into place.  No row passes through the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,11 +78,16 @@ def export_document(df: DataFrame, order: list[Column], folder: str, name: str)
 
 
 def export_served(spark: SparkSession, warehouse: str, folder: str) -> DataFrame:
-    """Export the served tables; one row per document with its element count."""
-    counts = []
-    for served_name, (table, order) in served_tables().items():
-        df = spark.read.parquet(f"{warehouse}/{table}")
-        counts.append((served_name, export_document(df, order, folder, served_name)))
+    """Export the served tables; one row per document with its element count.
+
+    All documents are written at the same time, because each keeps only one task busy.
+    """
+    def exported(served_name: str) -> tuple[str, int]:
+        table, order = served_tables()[served_name]
+        return served_name, export_document(spark.read.parquet(f"{warehouse}/{table}"), order, folder, served_name)
+
+    with ThreadPoolExecutor() as pool:
+        counts = list(pool.map(exported, served_tables()))
     return spark.createDataFrame(counts, "served_name string, row_count bigint")
 
 

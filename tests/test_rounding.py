@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from fractions import Fraction
 from math import floor
 
@@ -31,3 +32,10 @@ def test_means_of_decimals_round_ties_up(spark):
     df = spark.createDataFrame([("a", 0.01), ("a", 0.02), ("b", -0.01), ("b", -0.02), ("c", None), ("d", 1.15)], "k string, v double")
     got = {r.k: r.m for r in df.groupBy("k").agg(mean_half_up(F.col("v"), 2, 2).alias("m")).collect()}
     assert got == {"a": 0.02, "b": -0.02, "c": None, "d": 1.15}
+
+
+def test_many_quotients_leave_generated_code_small_enough_to_be_compiled(spark, capsys):
+    quotients = [rounded_ratio(F.col("id") + i, F.col("id") + i + 1, 2).alias(f"q{i}") for i in range(30)]
+    spark.range(5).select(*quotients).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000  # the JVM only interprets longer methods

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 
 from pyspark.sql import functions as F
 
@@ -40,3 +41,13 @@ def test_documents_load_whole_and_damaged_ones_as_empty(spark, tmp_path):
         (tmp_path / f"{name}.json").write_text(body)
     counts = {name: served.load_document(spark, str(tmp_path), name, schema).count() for name in [*bodies, "missing"]}
     assert counts == {"large": count, "cut": 0, "object": 0, "trailing": 0, "missing": 0}
+
+
+def test_documents_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    tables = served.served_tables()
+    for table, _ in tables.values():
+        spark.range(1).write.parquet(str(tmp_path / table))
+    all_begun = threading.Barrier(len(tables), timeout=60)  # fails unless every document is begun before one ends
+    monkeypatch.setattr(served, "export_document", lambda *_: all_begun.wait() * 0 + 1)
+    counts = served.export_served(spark, str(tmp_path), str(tmp_path / "documents")).collect()
+    assert [tuple(r) for r in counts] == [(name, 1) for name in tables]
